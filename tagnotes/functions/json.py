@@ -69,3 +69,9 @@ def as_string(v: Column) -> Column:
 def object_keys(v: Column) -> Column:
     """Distinct keys of a JSON object in byte order, null when it is not an object."""
     return F.array_sort(F.map_keys(F.try_variant_get(v, "$", "map<string,variant>")))
+
+
+def as_text(v: Column) -> Column:
+    """A value as text: strings as they are, JSON null or absent as null, others as JSON."""
+    k = kind(v)
+    return F.when(k == "STRING", v.cast("string")).when(v.isNotNull() & (k != "VOID"), F.to_json(v))

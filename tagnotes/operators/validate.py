@@ -47,7 +47,8 @@ def judge_blocks(blocks: DataFrame) -> DataFrame:
     """Parse, validate, normalise and check every block in one pass.
 
     Adds: ``reject_reason``, ``header_reason`` (reasons 1-5 only), ``missing_fields``, ``keys``,
-    ``echo_token``, ``summary``, ``tags`` (lower-cased), ``tags_written`` (as given),
+    ``echo_token``, ``token_text`` and ``summary_text`` (header values as text), ``summary``,
+    ``has_non_string_tag``, ``tags`` (lower-cased), ``tags_written`` (as given),
     ``resources``, ``resource_count``, ``is_active``, ``is_active_given``, ``preview_active``
     and ``resource_date``.
     """
@@ -93,10 +94,12 @@ def judge_blocks(blocks: DataFrame) -> DataFrame:
         missing.alias("missing_fields"),
         F.when(is_obj, J.object_keys(meta)).alias("keys"),
         F.when(is_obj, J.as_string(f_tok)).alias("echo_token"),
+        F.when(is_obj, J.as_text(f_tok)).alias("token_text"),
+        F.when(is_obj, J.as_text(f_sum)).alias("summary_text"),
         F.when(is_obj, summary).alias("summary"),
         F.transform(tags_v, lambda x: F.when(J.kind(x) == "STRING", F.lower(x.cast("string")))).alias("tags"),
         F.transform(tags_v, J.as_string).alias("tags_written"),
-        F.exists(tags_v, lambda x: J.kind(x) != "STRING").alias("_tag_not_string"),
+        F.exists(tags_v, lambda x: J.kind(x) != "STRING").alias("has_non_string_tag"),
         F.transform(res_v, J.as_string).alias("resources"),
         F.exists(res_v, lambda x: ~J.kind(x).isin("STRING", "VOID")).alias("_bad_resource"),
         F.size(res_v).alias("resource_count"),
@@ -112,7 +115,7 @@ def judge_blocks(blocks: DataFrame) -> DataFrame:
         | F.exists(tags, _has_nul) | F.exists(F.col("resources"), _has_nul)
     )
     store_reason = (
-        F.when(F.col("_tag_not_string"), "tag_not_string")
+        F.when(F.col("has_non_string_tag"), "tag_not_string")
         .when(nul, "nul_character")
         .when(tok.isNull() | (F.length(tok) > MAX_TOKEN_CHARS), "invalid_token")
         .when(F.col("summary").isNull(), "invalid_summary")
@@ -126,7 +129,7 @@ def judge_blocks(blocks: DataFrame) -> DataFrame:
     ).withColumn(
         "resource_date",
         F.when(F.col("reject_reason").isNull(), first_resource_date(F.col("resources"))),
-    ).drop("_tag_not_string", "_bad_resource")
+    ).drop("_bad_resource")
 
 
 def parse_headers(judged: DataFrame) -> DataFrame:
