@@ -14,40 +14,23 @@ START_MARKER = "<<<<.<<<<.<<<<"
 END_MARKER = ">>>>.>>>>.>>>>"
 SEPARATOR = "----------"
 
-# Python's notion of white space: the Unicode White_Space property plus the four
-# information separators U+001C..U+001F.
+# Python's notion of white space as a regex class: the Unicode White_Space property plus the
+# four information separators U+001C..U+001F.
 WS = r"[\p{IsWhite_Space}\x1c-\x1f]"
-# Leading run, or the whole trailing run (the look-behind makes the trailing match start at the
-# beginning of the run, so long inner runs are not rescanned).
-STRIP = r"\A" + WS + r"+|(?<!" + WS + r")" + WS + r"+\z"
 # Suffix of the last path component: text after its last dot, where a leading dot of a hidden
 # name does not count.
 SUFFIX = r"[^/]\.([^./]*)\z"
 
-_S = r"\Q" + START_MARKER + r"\E"
-_E = r"\Q" + END_MARKER + r"\E"
-# Group 1: header up to the nearest end marker. Group 2 (inside a look-ahead, so the scan resumes
-# right after the end marker): body up to the first run of ten hyphens or the end of the text.
-BLOCK = r"(?s)" + _S + r"(.*?)" + _E + r"(?=(.*?)(?:-{10}|\z))"
-# Same, but a body also stops at the next start marker.
-BLOCK_STOP_AT_NEXT = r"(?s)" + _S + r"(.*?)" + _E + r"(?=(.*?)(?:-{10}|" + _S + r"|\z))"
-# Both body forms at once: group 2 is the plain body, group 3 the body cut at the next entry.
-BLOCK_BOTH_BODIES = (
-    r"(?s)" + _S + r"(.*?)" + _E + r"(?=(.*?)(?:-{10}|\z))(?=(.*?)(?:-{10}|" + _S + r"|\z))"
-)
-# Same match as BLOCK, with context for the line on which a body is cut: group 1 is the text
-# before the start marker on its line, groups 2 and 3 header and raw body, group 4 the ten
-# hyphens (empty when the body runs to the end), group 5 the rest of that line.
-BLOCK_WITH_CUT = (
-    r"(?s)([^\n]*?)" + _S + r"(.*?)" + _E + r"(?=(.*?)(?:(-{10})([^\n]*)|\z))"
-)
-
 _FFFD_AS_LATIN1 = "ï¿½"
 
 
+# The same set as a plain string, derived from Python's own white space test, for btrim.
+WS_CHARS = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
+
+
 def strip_ws(col: Column) -> Column:
-    """Trim Python white space from both ends."""
-    return F.regexp_replace(col, F.lit(STRIP), F.lit(""))
+    """Trim Python white space from both ends (a character-set trim, linear in the padding)."""
+    return F.btrim(col, F.lit(WS_CHARS))
 
 
 def file_suffix(path: Column) -> Column:
