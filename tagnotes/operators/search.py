@@ -15,7 +15,10 @@ from tagnotes.operators.joins import bounded_broadcast, replicate, salt_buckets,
 from tagnotes.schemas import VIEW_COLUMNS
 from tagnotes.sources.store import Store
 
-NULL_TAGS = F.array(F.lit(None).cast("string"))
+
+def null_tags():
+    """The tag array of a record without usable links: one null name."""
+    return F.array(F.lit(None).cast("string"))
 
 
 def tag_names(store: Store) -> DataFrame:
@@ -33,7 +36,7 @@ def search_view(store: Store) -> DataFrame:
         per_record, store.records["id"] == per_record["record_id"], "left"
     ).select(
         *[c for c in VIEW_COLUMNS if c != "tags"],
-        F.coalesce(F.col("tags"), NULL_TAGS).alias("tags"),
+        F.coalesce(F.col("tags"), null_tags()).alias("tags"),
     )
 
 

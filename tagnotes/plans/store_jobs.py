@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tagnotes.operators import analytics as A
 from tagnotes.operators import maintenance as M
 from tagnotes.operators import search as S
+from tagnotes.operators import similarity as SIM
 from tagnotes.plans.load_jobs import stored
 from tagnotes.session import fresh_folder
-from tagnotes.sources import tables
+from tagnotes.sources import jdbc, tables
 from tagnotes.sources.store import filesystem, write_store, write_table
 
 # Default search terms of the example searches: the busiest tag and one with a non-ASCII letter.
@@ -185,3 +186,158 @@ def publish_search_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     fs.create(marker, True).close()
     return snap
 
+
+
+def near_duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of stored records whose body word sets are at least 80% alike (Jaccard)."""
+    return SIM.near_duplicates(tables.records(spark, folder), 0.8)
+
+
+def suggest_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to three tag suggestions for every untagged record, learned from tagged records."""
+    return SIM.suggest_tags(stored(spark, folder), 3)
+
+
+def export_store_jdbc(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliver the store to a relational database and return the target's records afterwards.
+
+    The target here is an embedded in-memory Derby database living in this process; a real
+    deployment passes its own JDBC URL and properties to ``jdbc.export_store``.
+    """
+    name = fresh_folder(spark, "derby").rsplit("/", 1)[-1].replace("-", "_")
+    url = f"jdbc:derby:memory:{name};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    jdbc.ensure_target(spark, url, props)
+    jdbc.export_store(stored(spark, folder), url, props)
+    return jdbc.read_records(spark, url, props)
+
+
+# Reference SQL (DuckDB, over the input tables registered as views under their names) for the
+# jobs whose result plain SQL states directly; the tests compare each job with its query.
+
+STORE_STATS_SQL = """
+SELECT (SELECT count(*) FROM kb_records)::BIGINT AS records,
+       (SELECT count(DISTINCT echo_token) FROM kb_records)::BIGINT AS distinct_tokens,
+       (SELECT count(*) FROM kb_records WHERE is_active)::BIGINT AS active_records,
+       (SELECT count(*) FROM kb_tags)::BIGINT AS tags,
+       (SELECT count(*) FROM kb_record_tags)::BIGINT AS links,
+       (SELECT count(*) FROM (SELECT DISTINCT record_id, tag_id FROM kb_record_tags))::BIGINT
+           AS distinct_links,
+       (SELECT count(*) FROM kb_record_tags l
+         WHERE NOT EXISTS (SELECT 1 FROM kb_records r WHERE r.id = l.record_id)
+            OR NOT EXISTS (SELECT 1 FROM kb_tags g WHERE g.id = l.tag_id))::BIGINT AS dangling_links,
+       (SELECT avg(len(tags_cache)) FROM kb_records)::DOUBLE AS avg_cache_size
+"""
+
+RECORDS_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', created_at AT TIME ZONE 'UTC') AS DATE) AS month,
+       count(*)::BIGINT AS records,
+       (count(*) FILTER (WHERE is_active))::BIGINT AS active,
+       (count(*) FILTER (WHERE NOT is_active))::BIGINT AS inactive
+FROM kb_records GROUP BY 1
+"""
+
+TAG_COUNTS_SQL = """
+SELECT g.id::BIGINT AS tag_id, g.name,
+       count(DISTINCT r.id)::BIGINT AS records,
+       (count(DISTINCT r.id) FILTER (WHERE r.is_active))::BIGINT AS active_records
+FROM kb_tags g
+LEFT JOIN kb_record_tags l ON l.tag_id = g.id
+LEFT JOIN kb_records r ON r.id = l.record_id
+GROUP BY g.id, g.name
+"""
+
+ORPHAN_TAGS_SQL = """
+SELECT g.id::BIGINT AS tag_id, g.name FROM kb_tags g
+WHERE NOT EXISTS (SELECT 1 FROM kb_record_tags l JOIN kb_records r ON r.id = l.record_id
+                  WHERE l.tag_id = g.id)
+  AND NOT EXISTS (SELECT 1 FROM (SELECT unnest(tags_cache) AS name FROM kb_records) c
+                  WHERE c.name = g.name)
+"""
+
+UNTAGGED_RECORDS_SQL = """
+SELECT r.id, r.echo_token, r.is_active, len(r.tags_cache)::INTEGER AS cache_size
+FROM kb_records r
+WHERE NOT EXISTS (SELECT 1 FROM kb_record_tags l JOIN kb_tags g ON g.id = l.tag_id
+                  WHERE l.record_id = r.id)
+"""
+
+CHECK_INTEGRITY_SQL = """
+SELECT 'records' AS table_name, 'duplicate_id' AS rule, CAST(id AS VARCHAR) AS key,
+       count(*)::BIGINT AS row_count FROM kb_records GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'records', 'duplicate_token', echo_token, count(*)::BIGINT
+FROM kb_records GROUP BY echo_token HAVING count(*) > 1
+UNION ALL
+SELECT 'tags', 'duplicate_id', CAST(id AS VARCHAR), count(*)::BIGINT
+FROM kb_tags GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'tags', 'duplicate_name', name, count(*)::BIGINT FROM kb_tags GROUP BY name HAVING count(*) > 1
+UNION ALL
+SELECT 'record_tags', 'duplicate_link', CAST(record_id AS VARCHAR) || ':' || CAST(tag_id AS VARCHAR),
+       count(*)::BIGINT
+FROM kb_record_tags GROUP BY record_id, tag_id HAVING count(*) > 1
+UNION ALL
+SELECT 'record_tags', 'missing_record', CAST(record_id AS VARCHAR) || ':' || CAST(tag_id AS VARCHAR),
+       count(*)::BIGINT
+FROM kb_record_tags l WHERE NOT EXISTS (SELECT 1 FROM kb_records r WHERE r.id = l.record_id)
+GROUP BY record_id, tag_id
+UNION ALL
+SELECT 'record_tags', 'missing_tag', CAST(record_id AS VARCHAR) || ':' || CAST(tag_id AS VARCHAR),
+       count(*)::BIGINT
+FROM kb_record_tags l WHERE NOT EXISTS (SELECT 1 FROM kb_tags g WHERE g.id = l.tag_id)
+GROUP BY record_id, tag_id
+UNION ALL
+SELECT 'records', 'token_too_long', echo_token, count(*)::BIGINT
+FROM kb_records WHERE length(echo_token) > 64 GROUP BY echo_token
+UNION ALL
+SELECT 'tags', 'name_too_long', name, count(*)::BIGINT
+FROM kb_tags WHERE length(name) > 128 GROUP BY name
+"""
+
+POPULAR_SEARCH_TERMS_SQL = """
+WITH t AS (SELECT DISTINCT search_id, unnest(wanted) AS term FROM tag_searches),
+     c AS (SELECT term, count(*)::BIGINT AS requests FROM t WHERE term IS NOT NULL GROUP BY term),
+     ranked AS (SELECT CAST(row_number() OVER (ORDER BY requests DESC, term) AS INTEGER) AS rank,
+                       term, requests FROM c)
+SELECT rank, term, requests,
+       EXISTS (SELECT 1 FROM kb_tags g WHERE g.name = ranked.term) AS found
+FROM ranked WHERE rank <= 20
+"""
+
+RESOURCE_INDEX_SQL = """
+SELECT record_id, position, lower(regexp_extract(url, '^https?://([^/?#]*)', 1)) AS host, url
+FROM (SELECT id AS record_id, unnest(resources) AS url,
+             CAST(unnest(generate_series(1, len(resources))) AS INTEGER) AS position
+      FROM kb_records)
+WHERE url LIKE 'http://%' OR url LIKE 'https://%'
+"""
+
+PURGE_INACTIVE_RECORDS_SQL = """
+SELECT l.record_id, l.tag_id FROM kb_record_tags l
+WHERE NOT EXISTS (SELECT 1 FROM kb_records r WHERE r.id = l.record_id AND NOT r.is_active)
+"""
+
+REPAIR_STORE_SQL = """
+WITH kept AS (SELECT r.id FROM kb_records r
+              WHERE r.id = (SELECT max(r2.id) FROM kb_records r2 WHERE r2.echo_token = r.echo_token))
+SELECT DISTINCT l.record_id, l.tag_id FROM kb_record_tags l
+WHERE l.record_id IN (SELECT id FROM kept) AND l.tag_id IN (SELECT id FROM kb_tags)
+"""
+
+BUILD_TAG_INDEX_SQL = """
+SELECT DISTINCT tag, record_id
+FROM (SELECT unnest(tags_cache) AS tag, id AS record_id FROM kb_records)
+WHERE tag IS NOT NULL
+"""
+
+TAG_PAIRS_SQL = """
+WITH s AS (SELECT DISTINCT l.record_id, g.name
+           FROM kb_record_tags l
+           JOIN kb_tags g ON g.id = l.tag_id
+           JOIN kb_records r ON r.id = l.record_id
+           WHERE r.is_active)
+SELECT a.name AS tag_a, b.name AS tag_b, count(DISTINCT a.record_id)::BIGINT AS records
+FROM s a JOIN s b ON a.record_id = b.record_id AND a.name < b.name
+GROUP BY 1, 2
+"""

@@ -317,3 +317,12 @@ def approx_body_length_percentiles(spark: SparkSession, folder: str) -> DataFram
 def classify_changes_of(spark: SparkSession, folder: str) -> DataFrame:
     """Change log of the first load (unwritten)."""
     return classify_changes(_classified(spark, folder), tables.records(spark, folder))
+
+
+# Reference SQL (DuckDB, over ``note_files`` registered as a view) for the file-level job whose
+# result plain SQL states directly; the tests compare the job with it.
+DUPLICATE_FILES_SQL = """
+WITH g AS (SELECT content, min(path) AS group_first, count(*)::BIGINT AS copies
+           FROM note_files GROUP BY content HAVING count(*) > 1)
+SELECT f.path, g.group_first, g.copies FROM note_files f JOIN g ON f.content = g.content
+"""
