@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tagnotes.functions import json as J
 from tagnotes.functions import text as T
 from tagnotes.functions.dates import first_resource_date
+from tagnotes.session import configure
 
 REQUIRED_KEYS = ["echoToken", "summary", "tags", "resources"]
 HEADER_REASONS = ["invalid_json", "not_object", "missing_field", "tags_not_array", "resources_not_array"]
@@ -52,6 +53,7 @@ def judge_blocks(blocks: DataFrame) -> DataFrame:
     ``resources``, ``resource_count``, ``is_active``, ``is_active_given``, ``preview_active``
     and ``resource_date``.
     """
+    configure(blocks.sparkSession)
     meta = F.col("_meta")
     kind = J.kind(meta)
     is_obj = kind == "OBJECT"
