@@ -3,8 +3,9 @@
 New ids are the previous maximum plus a key's rank among the new keys in sort order. A window
 with ``orderBy`` and no ``partitionBy`` would do this in one task, so the keys are instead range
 partitioned and sorted, each partition numbers its rows, and the partitions' row counts give each
-partition its offset. The numbered keys are checkpointed, because range bounds come from a sample
-and must not change if a lost partition is recomputed.
+partition its offset. The numbered keys are written to a table in the shared checkpoint folder
+and read back, because range bounds come from a sample and must not change if a lost partition
+is recomputed; writing also runs the numbering exactly once.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagnotes.session import checkpoint_root
+from tagnotes.session import fresh_folder
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its lower 33 bits
 
@@ -20,15 +21,16 @@ _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its lowe
 def rank_rows(keys: DataFrame, order_by: list[str], rank_col: str = "rank") -> DataFrame:
     """Add a 1-based dense row number in ``order_by`` order (keys must be distinct)."""
     spark = keys.sparkSession
-    checkpoint_root(spark)
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    numbered = (
+    path = fresh_folder(spark, "ranks")
+    (
         keys.repartitionByRange(parts, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND((1 << _POS_BITS) - 1))
-        .checkpoint(eager=True)
+        .write.parquet(path)
     )
+    numbered = spark.read.parquet(path)
     # One row per partition: this window sees at most `parts` rows.
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
@@ -44,7 +46,16 @@ def rank_rows(keys: DataFrame, order_by: list[str], rank_col: str = "rank") -> D
     )
 
 
-def max_id(df: DataFrame, col: str = "id") -> int:
-    """Greatest id of a table, 0 when it is empty (a single aggregated number)."""
-    value = df.agg(F.max(col)).first()[0]
-    return int(value) if value is not None else 0
+def number_after_max(ranked: DataFrame, table: DataFrame, rank_col: str = "_rank",
+                     id_col: str = "id") -> DataFrame:
+    """Replace ``rank_col`` by ``id_col`` = greatest id of ``table`` (0 when empty) + rank.
+
+    The maximum is a one-row aggregate joined into the plan, so no separate job reads it.
+    """
+    top = table.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_start")).withColumn("_one", F.lit(1))
+    return (
+        ranked.withColumn("_one", F.lit(1))
+        .join(F.broadcast(top), "_one")
+        .withColumn(id_col, (F.col("_start") + F.col(rank_col)).cast("bigint"))
+        .drop("_one", "_start", rank_col)
+    )

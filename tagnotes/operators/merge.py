@@ -21,8 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagnotes.functions.dates import rebase
-from tagnotes.operators.ids import max_id, rank_rows
-from tagnotes.operators.joins import bounded_broadcast
+from tagnotes.operators.ids import number_after_max, rank_rows
 
 DEFAULT_ORDER = ("path", "block_pos")
 PAYLOAD = ("summary", "content", "resources", "tags", "is_active")
@@ -124,10 +123,8 @@ def merge_records(records: DataFrame, accepted: DataFrame, run_ts: Column,
         *([F.col("first_seq")[order[0]].alias("_ins_time"),
            F.col("first_seq")[order[1]].alias("_ins_path")] if len(order) > 2 else []),
     )
-    start = max_id(records)
-    numbered = rank_rows(fresh, list(id_order), "_rank").select(
-        (F.lit(start) + F.col("_rank")).alias("id"),
-        "echo_token", "summary", "content", "resources", "created_at", "tags_cache", "is_active",
+    numbered = number_after_max(rank_rows(fresh, list(id_order), "_rank"), records).select(
+        "id", "echo_token", "summary", "content", "resources", "created_at", "tags_cache", "is_active",
     )
     return existing.unionByName(numbered)
 
@@ -145,10 +142,7 @@ def merge_tags(tags: DataFrame, accepted: DataFrame,
         F.min("_seq").alias("_first")
     )
     fresh = names.join(tags.select("name"), "name", "left_anti")
-    start = max_id(tags)
-    numbered = rank_rows(fresh, list(name_order), "_rank").select(
-        (F.lit(start) + F.col("_rank")).alias("id"), "name"
-    )
+    numbered = number_after_max(rank_rows(fresh, list(name_order), "_rank"), tags).select("id", "name")
     return tags.select("id", "name").unionByName(numbered)
 
 
@@ -161,14 +155,15 @@ def replace_links(record_tags: DataFrame, merged_records: DataFrame, touched: Da
                   tags: DataFrame) -> DataFrame:
     """Replace all links of every touched record by one link per distinct name of its cache.
 
-    Links of untouched records pass unchanged, repeated or dangling ones included. The tag table
-    is broadcast only after its row count is checked.
+    Links of untouched records pass unchanged, repeated or dangling ones included. The join to
+    the tag table is left to adaptive execution, which broadcasts it when its runtime size is
+    small and otherwise splits skewed partitions (a tag on a tenth of all links).
     """
     rewritten = merged_records.join(touched, "echo_token", "left_semi").select(
         F.col("id").alias("record_id"), "tags_cache"
     )
     kept = record_tags.join(rewritten.select("record_id"), "record_id", "left_anti")
-    by_name = bounded_broadcast(tags.select(F.col("id").alias("tag_id"), "name"))
+    by_name = tags.select(F.col("id").alias("tag_id"), "name")
     added = (
         rewritten.select("record_id", F.explode(F.array_distinct("tags_cache")).alias("name"))
         .join(by_name, "name")
