@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 import random
 
+from tagnotes.operators.joins import pairs_within
 from tagnotes.operators.similarity import near_duplicates, suggest_tags
 from tagnotes.schemas import RECORDS, RECORD_TAGS, TAGS
 from tagnotes.sources.store import Store
@@ -41,6 +42,31 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(abs(got[k] - exact[k]) < 1e-12 for k in got)
 
 
+def test_pairs_within_split_groups_give_every_pair_once(spark):
+    # One hot group of 23 members (a repeated id among them), two small groups, one singleton.
+    rows = [("hot", i) for i in range(23)] + [("hot", 5), ("p", 100), ("p", 101), ("p", 102),
+                                               ("q", 200), ("q", 201), ("lone", 300)]
+    df = spark.createDataFrame(rows, "k string, id bigint")
+    got = sorted((r.k, r.a, r.b) for r in pairs_within(df, ["k"], "id", block=4).collect())
+    want = sorted(
+        (k, min(x, y), max(x, y))
+        for (k, x), (kk, y) in itertools.combinations(rows, 2)
+        if k == kk and x != y
+    )
+    assert got == want
+
+
+def test_copies_of_one_note_pair_with_each_other_and_with_near_copies(spark):
+    body = " ".join(f"w{i}" for i in range(12))
+    bodies = [body] * 9 + [body + " extra", "alpha beta gamma delta epsilon"]
+    records = _records(spark, bodies)
+    got = {(r.id_a, r.id_b) for r in near_duplicates(records, 0.8).collect()}
+    copies = set(itertools.combinations(range(1, 10), 2))
+    assert copies <= got
+    assert {(i, 10) for i in range(1, 10)} <= got
+    assert all(b != 11 for _, b in got)
+
+
 def test_suggestions_recover_held_out_tags(spark):
     rng = random.Random(3)
     topics = {name: [f"{name}{i}" for i in range(40)] for name in ("alpha", "beta", "gamma")}
