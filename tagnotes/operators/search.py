@@ -60,11 +60,44 @@ def search_by_tags(view: DataFrame, wanted: list[str | None]) -> DataFrame:
     return view.where(contains_all(F.col("tags"), wanted))
 
 
+def holders_of_all(store: Store, terms: list[str]) -> DataFrame:
+    """``record_id`` of every record linked to a tag of each of the (distinct, non-null) terms.
+
+    The work starts from the few tag rows whose names are wanted, so it grows with the links of
+    those tags, not with the whole store.
+    """
+    wanted_tags = store.tags.where(F.col("name").isin(terms)).select(
+        F.col("id").alias("tag_id"), "name"
+    )
+    return (
+        store.record_tags.join(wanted_tags, "tag_id")
+        .groupBy("record_id")
+        .agg(F.count_distinct("name").alias("_n"))
+        .where(F.col("_n") == len(terms))
+        .select("record_id")
+    )
+
+
+def search_store(store: Store, wanted: list[str | None], active_only: bool) -> DataFrame:
+    """Rows of the search view (of active records when ``active_only``) that have every wanted
+    term; only matching records have their tag arrays built."""
+    records = store.records.where("is_active") if active_only else store.records
+    terms = list(dict.fromkeys(wanted))
+    if terms and all(t is not None for t in terms):
+        hits = holders_of_all(store, terms)
+        store = Store(
+            records.join(hits, records["id"] == hits["record_id"], "left_semi"),
+            store.tags,
+            store.record_tags.join(hits, "record_id", "left_semi"),
+        )
+    else:
+        store = Store(records, store.tags, store.record_tags)
+    return search_by_tags(search_view(store), wanted)
+
+
 def tag_search(store: Store, wanted: list[str | None]) -> DataFrame:
     """Active records carrying all wanted tags, newest first."""
-    return search_by_tags(search_view(store).where("is_active"), wanted).orderBy(
-        F.desc("created_at"), F.asc("id")
-    )
+    return search_store(store, wanted, active_only=True).orderBy(F.desc("created_at"), F.asc("id"))
 
 
 def build_tag_index(records: DataFrame) -> DataFrame:

@@ -42,8 +42,7 @@ def tag_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_all_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records of any state whose linked tags contain every term of the search."""
-    view = S.search_view(stored(spark, folder))
-    return S.search_by_tags(view, ALL_RECORDS_SEARCH).select(
+    return S.search_store(stored(spark, folder), ALL_RECORDS_SEARCH, active_only=False).select(
         "id", "echo_token", "is_active", "created_at", "tags"
     )
 

@@ -7,6 +7,7 @@ import math
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tagnotes.operators import search as S
 from tagnotes.operators.ids import rank_rows
@@ -114,6 +115,19 @@ def test_tag_search_terms(spark, wanted, expected):
     assert {r.id for r in S.tag_search(_tiny_store(spark), wanted).collect()} == expected
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_narrowed_search_equals_filtering_the_whole_view(spark, data_root, folder):
+    store = load_jobs.stored(spark, f"{data_root}/{folder}")
+    common = [r.name for r in store.tags.groupBy("name").count().orderBy(F.desc("count"), "name").limit(3).collect()]
+    for wanted in ([common[0]], common[:2], [common[0], common[0]], [common[1], "no such tag"], [], [None]):
+        for active_only in (True, False):
+            whole = S.search_view(store)
+            whole = whole.where("is_active") if active_only else whole
+            want = sorted(tuple(r) for r in S.search_by_tags(whole, wanted).collect())
+            got = sorted(tuple(r) for r in S.search_store(store, wanted, active_only).collect())
+            assert got == want, (wanted, active_only)
+
+
 def test_index_search_agrees_with_cache(spark):
     store = _tiny_store(spark)
     postings = S.build_tag_index(store.records)
