@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagnotes.functions.dates import first_resource_date, rebase
-from tagnotes.operators.joins import bounded_broadcast
+from tagnotes.operators.joins import bounded_broadcast, pairs_within
 from tagnotes.operators.search import tag_names, top_per_group
 from tagnotes.sources.store import Store
 
@@ -30,29 +30,15 @@ def tag_counts(store: Store) -> DataFrame:
 def tag_pairs(store: Store) -> DataFrame:
     """How many active records carry both tags of each pair of different linked tag names.
 
-    Pairs are generated inside each record's own (small) tag set, never by joining a tag's
-    records with another tag's records, so a hot tag costs no more than its share of pairs.
+    Pairs come from each record's own distinct tag names (a self-join on the record, never a
+    join of one tag's records with another's). ``pairs_within`` splits a record with a very
+    large tag set over many tasks, so no record's pairs are built in one row or one task.
     """
     active = store.records.where("is_active").select(F.col("id").alias("record_id")).distinct()
-    sets = (
-        tag_names(store).join(active, "record_id", "left_semi")
-        .groupBy("record_id")
-        .agg(F.array_sort(F.collect_set("name")).alias("names"))
-    )
-    n = F.size("names")
-    pairs = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-            lambda i: F.transform(
-                F.slice("names", i + 1, F.greatest(n - i, F.lit(1))),
-                lambda b: F.struct(F.element_at("names", i).alias("a"), b.alias("b")),
-            ),
-        )
-    )
+    names = tag_names(store).join(active, "record_id", "left_semi").distinct()
     return (
-        sets.where(n >= 2)
-        .select(F.explode(pairs).alias("p"))
-        .groupBy(F.col("p.a").alias("tag_a"), F.col("p.b").alias("tag_b"))
+        pairs_within(names, ["record_id"], "name")
+        .groupBy(F.col("a").alias("tag_a"), F.col("b").alias("tag_b"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("records"))
     )
 
