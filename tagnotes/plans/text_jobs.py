@@ -8,13 +8,14 @@ skipped).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagnotes.functions import text as T
 from tagnotes.functions.dates import parse_resource_date
 from tagnotes.operators import extract as X
 from tagnotes.operators import validate as V
+from tagnotes.operators.ids import rank_rows
 from tagnotes.operators.merge import classify_changes
 from tagnotes.plans.load import judged_blocks
 from tagnotes.session import fresh_folder
@@ -260,14 +261,15 @@ def token_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Revision history of one frequently edited note across all files, accepted or not."""
-    judged = _run1_judged(spark, folder).where(F.col("echo_token") == HOT_TOKEN)
-    # Only this token's blocks reach the window, a bounded history of one note.
-    w = Window.orderBy("path", "block_pos")
-    return judged.select(
-        F.row_number().over(w).cast("bigint").alias("seq"),
+    judged = _run1_judged(spark, folder).where(F.col("echo_token") == HOT_TOKEN).select(
         "path", "block_pos", "modification_time", "reject_reason",
         F.when(F.col("reject_reason").isNull(), F.col("summary")).alias("summary"),
     )
+    # A hot note may own a large share of all blocks, so the versions are numbered by range
+    # partitions rather than by a window without a partition, which would run in one task.
+    return rank_rows(judged, ["path", "block_pos"], "seq").select(
+        "seq", "path", "block_pos", "modification_time", "reject_reason", "summary"
+    )
 
 
 def tag_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
