@@ -43,6 +43,34 @@ def tag_pairs(store: Store) -> DataFrame:
     )
 
 
+def tag_lift(store: Store) -> DataFrame:
+    """Tag pairs on active records scored by lift, for related-tag suggestions.
+
+    ``lift = records * active / (records_a * records_b)``: how many times more often two tags
+    meet on an active record than two independent tags of the same frequencies would. A very
+    common tag pairs with many others by raw count but gets a lift near 1. ``active`` is the
+    number of distinct active record ids; it is a one-row aggregate joined into the plan.
+    """
+    active = store.records.where("is_active").select(F.col("id").alias("record_id")).distinct()
+    names = tag_names(store).join(active, "record_id", "left_semi").distinct()
+    per_tag = names.groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    total = active.agg(F.count(F.lit(1)).alias("_active")).withColumn("_one", F.lit(1))
+    a = per_tag.select(F.col("name").alias("tag_a"), F.col("n").alias("records_a"))
+    b = per_tag.select(F.col("name").alias("tag_b"), F.col("n").alias("records_b"))
+    return (
+        tag_pairs(store).join(a, "tag_a").join(b, "tag_b")
+        .withColumn("_one", F.lit(1))
+        .join(F.broadcast(total), "_one")
+        .select(
+            "tag_a", "tag_b", "records",
+            F.col("records_a").cast("bigint").alias("records_a"),
+            F.col("records_b").cast("bigint").alias("records_b"),
+            F.round(F.col("records").cast("double") * F.col("_active")
+                    / (F.col("records_a").cast("double") * F.col("records_b")), 6).alias("lift"),
+        )
+    )
+
+
 def untagged_records(store: Store) -> DataFrame:
     """Records with no link to an existing tag, which no tag search can find."""
     linked = tag_names(store).select(F.col("record_id").alias("id")).distinct()

@@ -133,6 +133,11 @@ def tag_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return A.tag_pairs(stored(spark, folder))
 
 
+def tag_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Tag pairs on active records with their co-occurrence lift."""
+    return A.tag_lift(stored(spark, folder))
+
+
 def untagged_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records without any usable tag link."""
     return A.untagged_records(stored(spark, folder))
@@ -330,6 +335,22 @@ FROM (SELECT unnest(tags_cache) AS tag, id AS record_id FROM kb_records)
 WHERE tag IS NOT NULL
 """
 
+TAG_LIFT_SQL = """
+WITH act AS (SELECT DISTINCT id AS record_id FROM kb_records WHERE is_active),
+s AS (SELECT DISTINCT l.record_id, g.name
+      FROM kb_record_tags l
+      JOIN kb_tags g ON g.id = l.tag_id
+      JOIN act ON act.record_id = l.record_id),
+t AS (SELECT name, count(*) AS n FROM s GROUP BY name),
+p AS (SELECT a.name AS tag_a, b.name AS tag_b, count(*) AS records
+      FROM s a JOIN s b ON a.record_id = b.record_id AND a.name < b.name
+      GROUP BY 1, 2)
+SELECT p.tag_a, p.tag_b, p.records::BIGINT AS records,
+       ta.n::BIGINT AS records_a, tb.n::BIGINT AS records_b,
+       round(p.records::DOUBLE * (SELECT count(*) FROM act) / (ta.n::DOUBLE * tb.n), 6) AS lift
+FROM p JOIN t ta ON ta.name = p.tag_a JOIN t tb ON tb.name = p.tag_b
+"""
+
 TAG_PAIRS_SQL = """
 WITH s AS (SELECT DISTINCT l.record_id, g.name
            FROM kb_record_tags l

@@ -29,6 +29,7 @@ SQL_JOBS = {
     "repair_store": store_jobs.REPAIR_STORE_SQL,
     "build_tag_index": store_jobs.BUILD_TAG_INDEX_SQL,
     "tag_pairs": store_jobs.TAG_PAIRS_SQL,
+    "tag_lift": store_jobs.TAG_LIFT_SQL,
 }
 
 
