@@ -74,15 +74,17 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     if n == 0:
         return words
     size = min(size, n)
-    total = np.zeros(n - size + 1, dtype=np.uint64)
-    for k in range(size):
-        total = mix(total * _BASE + words[k : n - size + 1 + k])
-    return total
+    total = words[: n - size + 1] * _BASE
+    for k in range(1, size):
+        total = (total ^ (total >> np.uint64(32))) * _BASE + words[k : n - size + 1 + k]
+    return mix(total)
 
 
 def shingle_sets(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
     """The distinct shingle hashes of each text in ascending order."""
     for _, run in chunks(texts):
         words, bounds = word_hashes(run)
+        every = shingle_hashes(words, size) if len(words) >= size else words
         for a, b in zip(bounds[:-1], bounds[1:]):
-            yield np.unique(shingle_hashes(words[a:b], size))
+            found = np.sort(every[a : b - size + 1] if b - a >= size else shingle_hashes(words[a:b], size))
+            yield found[np.concatenate(([True], found[1:] != found[:-1]))] if len(found) else found
