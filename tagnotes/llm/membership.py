@@ -17,11 +17,11 @@ class Membership:
     """
 
     def __init__(self, members: DataFrame):
-        """``members`` has one column of 64-bit hashes."""
+        """``members`` has one column of 64-bit hashes, whose low bits must be evenly spread."""
         (name,) = members.columns
         spark = members.sparkSession
         words = (
-            members.select(F.shiftrightunsigned(name, 64 - BITS).alias("place"))
+            members.select(F.col(name).bitwiseAND((1 << BITS) - 1).alias("place"))
             .select(F.shiftright("place", 6).alias("w"), F.expr("shiftleft(1L, cast(place & 63 as int))").alias("b"))
             .groupBy("w").agg(F.bit_or("b").alias("b")).toArrow()
         )
@@ -31,6 +31,6 @@ class Membership:
 
     def may_hold(self, hashed: np.ndarray) -> np.ndarray:
         """Whether each of these hashes may be a member."""
-        place = hashed.view(np.uint64) >> np.uint64(64 - BITS)
+        place = hashed.view(np.uint64) & np.uint64((1 << BITS) - 1)
         bits = self._table.value[(place >> np.uint64(6)).astype(np.int64)]
         return (bits >> (place & np.uint64(63))) & np.uint64(1) == 1
