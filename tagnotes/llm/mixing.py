@@ -109,7 +109,8 @@ def repeat_documents(docs: DataFrame, seed: int = 17, weights: tuple[int, ...] =
     )
     new = {"text": F.col("_text")}
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.length("_text").cast(docs.schema["n_chars"].dataType)
+        length = F.coalesce(F.length("_text"), F.lit(0))
+        new["n_chars"] = length.cast(docs.schema["n_chars"].dataType)
     return mixed.select(*[new.get(c, F.col(f"_doc.`{c}`")).alias(c) for c in docs.columns])
 
 
