@@ -6,7 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Tokens of a header: JSON strings whole, bare non-finite numbers, and everything else.
-_TOKENS = r'(?s)"(?:[^"\\]|\\.)*"|-?Infinity(?![0-9A-Za-z_.])|NaN(?![0-9A-Za-z_.])|[^"NI-]+|.'
+_TOKENS = (r'(?s)"(?:[^"\\]|\\.)*"|(?<![0-9A-Za-z_.+-])(?:-?Infinity|NaN)(?![0-9A-Za-z_.])'
+           r'|[^"NI-]+|.')
+# JSON strings whole, other runs of the characters that numbers consist of, and everything else.
+_WORDS = r'(?s)"(?:[^"\\]|\\.)*"|[-+.0-9A-Za-z]+|.'
 
 
 def _finite_literals(header: Column) -> Column:
@@ -46,6 +49,15 @@ def parse_strict(header: Column) -> Column:
     return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def numbers_as_strings(header: Column) -> Column:
+    """Parse a valid header with every bare number as a string that keeps its digits as written."""
+    words = F.regexp_extract_all(header, F.lit(_WORDS), 0)
+    quoted = F.transform(
+        words, lambda t: F.when(t.rlike(r"^-?([0-9]|Infinity$|NaN$)"), F.concat(F.lit('"'), t, F.lit('"'))).otherwise(t)
+    )
+    return F.try_parse_json(F.array_join(quoted, ""))
+
+
 def kind(v: Column) -> Column:
     """Top-level JSON kind of a variant: OBJECT, ARRAY, STRING, VOID (null), BOOLEAN or a number."""
     return F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)

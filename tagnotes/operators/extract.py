@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from tagnotes.functions import text as T
 
 _S, _E, _SEP = T.START_MARKER, T.END_MARKER, T.SEPARATOR
-_BIG = 1 << 30
 
 
 def _parts(text: Column) -> Column:
@@ -33,8 +32,17 @@ def _indices_where(parts: Column, pred) -> Column:
     return F.filter(F.sequence(F.lit(0), n - 1), lambda j: pred(F.get(parts, j)))
 
 
-def _first_after(idx: Column, i: Column) -> Column:
-    return F.get(F.filter(idx, lambda j: j > i), 0)
+def _next_of(idx: Column) -> Column:
+    """For every part up to the last in ``idx``, the first index of ``idx`` that is not before it.
+
+    Built in one pass, so that an entry finds its stop without searching all stops of its file.
+    """
+    return F.flatten(F.transform(idx, lambda j, k: F.array_repeat(j, j - F.coalesce(F.get(idx, k - 1), F.lit(-1)))))
+
+
+def _last_of(idx: Column, n: Column) -> Column:
+    """For every part from the first in ``idx`` on, the last index of ``idx`` that is not behind it."""
+    return F.flatten(F.transform(idx, lambda j, k: F.array_repeat(j, F.coalesce(F.get(idx, k + 1), n) - j)))
 
 
 def _span(parts: Column, first: Column, count: Column) -> Column:
@@ -45,7 +53,7 @@ def _span(parts: Column, first: Column, count: Column) -> Column:
 def _body(parts: Column, i: Column, stops: Column, stop_at_next: bool) -> Column:
     """Raw body of the entry whose header sits in part ``i``."""
     n = F.size(parts)
-    j = _first_after(stops, i)
+    j = F.get(stops, i + 1)
     pj = F.get(parts, j)
     if stop_at_next:
         cut = F.least(
@@ -69,19 +77,19 @@ def _entries(text: Column, with_short: bool = False, with_cut: bool = False,
     def entry(p: Column, i: Column) -> Column:
         fields = [
             i.alias("i"),
-            F.substring(p, F.locate(_S, p) + len(_S), F.lit(_BIG)).alias("header"),
+            F.substring(p, F.locate(_S, p) + len(_S), F.length(p)).alias("header"),
             _body(parts, i, stops if stop_at_next else seps, stop_at_next).alias("content"),
         ]
         if with_short:
             fields.append(_body(parts, i, stops, True).alias("short_content"))
         if with_cut:
-            j = _first_after(seps, i)
-            pj = F.get(parts, j)
-            after = F.substring(pj, F.locate(_SEP, pj), F.lit(_BIG))
-            before = F.concat(
-                F.coalesce(F.concat(F.get(parts, i - 1), F.lit(_E)), F.lit("")),
-                p, F.lit(_E), fields[2],
-            )
+            # The line may begin parts before the entry and end parts behind the cut.
+            j = F.get(seps, i + 1)
+            ends = F.coalesce(F.get("_next_line", j + 1), n - 1)
+            rest = _span(parts, j, ends - j + 1)
+            after = F.substring(rest, F.locate(_SEP, rest), F.length(rest))
+            begins = F.coalesce(F.get("_last_line", i - F.col("_first_line")), F.lit(0))
+            before = F.concat(_span(parts, begins, i - begins + 1), F.lit(_E), fields[2])
             fields.append(
                 F.when(j.isNotNull(),
                        F.concat(F.substring_index(before, "\n", -1), F.substring_index(after, "\n", 1)))
@@ -101,6 +109,15 @@ def _explode_entries(documents: DataFrame, **opts) -> DataFrame:
         "_parts",
         _indices_where(F.col("_parts"), lambda p: p.contains(_SEP)).alias("_seps"),
         _indices_where(F.col("_parts"), lambda p: p.contains(_SEP) | p.contains(_S)).alias("_stops"),
+        _indices_where(F.col("_parts"), lambda p: p.contains("\n")).alias("_lines"),
+    ).select(
+        *rest,
+        "_parts",
+        _next_of(F.col("_seps")).alias("_seps"),
+        _next_of(F.col("_stops")).alias("_stops"),
+        _next_of(F.col("_lines")).alias("_next_line"),
+        _last_of(F.col("_lines"), F.size("_parts")).alias("_last_line"),
+        F.get("_lines", F.lit(0)).alias("_first_line"),
     )
     return staged.select(*rest, F.posexplode(_entries(text, **opts)).alias("block_pos", "m")).select(
         *rest, F.col("block_pos").cast("int").alias("block_pos"), "m"

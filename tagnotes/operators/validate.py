@@ -78,7 +78,8 @@ def judge_blocks(blocks: DataFrame) -> DataFrame:
 
     sum_kind = J.kind(f_sum)
     summary = F.when(sum_kind == "STRING", f_sum.cast("string")).when(
-        ~sum_kind.isin("OBJECT", "ARRAY", "VOID"), f_sum.cast("string")
+        ~sum_kind.isin("OBJECT", "ARRAY", "VOID"),
+        J.field(J.numbers_as_strings(F.col("header")), "summary").cast("string"),
     )
     act_kind = J.kind(f_act)
     act_word = F.lower(T.strip_ws(f_act.cast("string")))

@@ -7,39 +7,73 @@ Spark's ``binaryFile`` source, or as a table with the same columns (``path``, ``
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagnotes.functions import text as T
 from tagnotes.session import configure
+from tagnotes.sources.store import filesystem
 from tagnotes.sources.tables import LoadSettings
 
 
+def _unlisted(spark: SparkSession, root: str, include_hidden: bool) -> list[tuple]:
+    """Path, time and size of the files that Spark's listing leaves out: empty and hidden ones."""
+    fs, base = filesystem(spark, root)
+    found, files = [], fs.listFiles(base, True)
+    start = len(fs.makeQualified(base).toUri().getPath().rstrip("/")) + 1
+    while files.hasNext():
+        status = files.next()
+        path, size = status.getPath(), status.getLen()
+        hidden = any(c[:1] in "_." for c in path.toUri().getPath()[start:].split("/"))
+        if (include_hidden and hidden) or (size == 0 and not hidden):
+            found.append((path.toString(), status.getModificationTime(), size))
+    return found
+
+
+def _read_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the content of each file, which Spark's own reader would skip for its name."""
+    for batch in batches:
+        content = []
+        for path, size in zip(batch.column("path").to_pylist(), batch.column("length").to_pylist()):
+            if size:
+                address = re.sub("^file:/+", "/", path)
+                source, name = pa.fs.FileSystem.from_uri(address)
+                with source.open_input_stream(name) as stream:
+                    content.append(stream.read())
+            else:
+                content.append(b"")
+        yield pa.record_batch([*batch.columns, pa.array(content, pa.binary())], names=[*batch.schema.names, "content"])
+
+
 def scan_directory(spark: SparkSession, root: str, include_hidden: bool = False) -> DataFrame:
     """Read a folder tree: one row per regular file with its relative path, time, size and bytes.
 
-    Spark's file listing never returns names starting with ``_`` or ``.``, nor empty files, so
-    ``include_hidden`` only filters here; hidden files cannot be read through this source.
+    Empty files are listed too. Files with a name or folder that starts with ``_`` or ``.`` are
+    listed only with ``include_hidden``.
     """
     configure(spark)
     base = root.rstrip("/")
-    base_path = base.split(":", 1)[1] if ":" in base.split("/")[0] else base
-    base_path = "/" + base_path.lstrip("/")
-    df = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("ignoreCorruptFiles", "true")
-        .option("ignoreMissingFiles", "true")
-        .load(base)
-    )
-    relative = F.regexp_replace(F.col("path"), r"^[^/]*?/*\Q" + base_path.lstrip("/") + r"\E/", "")
-    listed = df.select(
-        relative.alias("path"),
-        F.col("modificationTime").alias("modification_time"),
-        F.col("length"),
-        F.col("content"),
+    fs, qualified = filesystem(spark, base)
+    inside = fs.makeQualified(qualified).toUri().getPath().strip("/")
+    listed = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
+        .where(F.col("length") > 0)
+        .select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
     )
-    return list_files(listed, include_hidden)
+    more = _unlisted(spark, base, include_hidden)
+    if more:
+        rows = spark.createDataFrame(more, "path string, ms long, length long").select(
+            "path", F.timestamp_millis("ms").alias("modification_time"), "length")
+        listed = listed.unionByName(rows.mapInArrow(
+            _read_bytes, "path string, modification_time timestamp, length long, content binary"))
+    # Scheme and host are not part of a relative path.
+    prefix = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/]*)?/*\Q" + inside + r"\E/"
+    return list_files(listed.withColumn("path", F.regexp_replace("path", prefix, "")), include_hidden)
 
 
 def list_files(files: DataFrame, include_hidden: bool = False) -> DataFrame:
@@ -58,10 +92,11 @@ def extension_filter(settings: LoadSettings):
 
 
 def excluded_filter(settings: LoadSettings):
-    """Predicate on ``path``: the folder under the shard is one of the excluded folder names."""
+    """Predicate on ``path``: the folder at the settings' level is one of the excluded names."""
     if not settings.exclude_dirs:
         return F.lit(False)
-    return F.coalesce(T.path_part(F.col("path"), 2).isin(list(settings.exclude_dirs)), F.lit(False))
+    folder = T.path_part(F.col("path"), settings.folder_level)
+    return F.coalesce(folder.isin(list(settings.exclude_dirs)), F.lit(False))
 
 
 def selected_files(files: DataFrame, settings: LoadSettings) -> DataFrame:

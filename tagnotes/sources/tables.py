@@ -66,6 +66,8 @@ class LoadSettings:
     include_hidden: bool = False
     stop_at_next_block: bool = False
     keep_active_when_omitted: bool = False
+    # Where in a path the names in exclude_dirs stand: 0 directly under the root, 2 under a shard.
+    folder_level: int = 2
 
     def run_ts(self) -> Column:
         """The run's "now" as a timestamp literal."""
