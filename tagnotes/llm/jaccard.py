@@ -19,12 +19,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagnotes.llm.graph import components
 from tagnotes.llm.hashing import mix, shingle_sets
+from tagnotes.llm.membership import Membership
 from tagnotes.llm.tables import documents, stored
 
 FREQUENT = 1024  # documents that hold a shingle of the frequent class in their first ones, more than
@@ -165,7 +167,14 @@ def link_groups(docs: DataFrame, groups: DataFrame, rule: Rule) -> DataFrame:
                                    rule.percent)
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # Most documents meet no other; the bit table keeps their texts out of the shuffle.
+    known = Membership(groups.select(F.xxhash64("doc_id").alias("h")))
+
+    @F.pandas_udf("boolean")
+    def may_meet(hashed: pd.Series) -> pd.Series:
+        return pd.Series(known.may_hold(hashed.to_numpy()))
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(may_meet(F.xxhash64("doc_id")))
     return groups.join(texts, "doc_id").groupBy("hub", "i", "j").applyInArrow(compare, "a long, b long")
 
 
