@@ -10,12 +10,14 @@ shingles, similar sets share a rare one or two frequent ones.
 The global order puts rare shingles first. Their frequency is counted on the shingles with the
 smallest hashes, more than a prefix needs, so only these leave the documents. Documents with equal
 sets count once. Documents that share an index entry meet in the group of the entry's most
-typical document, where their whole sets are compared.
+typical document. There their smallest shingles are compared first: two sets of known sizes can
+only be similar if they share most of these. Only documents that pass send their texts, and their
+whole sets are compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,13 +51,21 @@ class Rule:
         """Shingles of a set of this size that may be missing in a similar set."""
         return size - -(-self.percent * size // 100)
 
+    def overlap(self, size, other):
+        """Shingles that two similar sets of these sizes have in common, at least."""
+        return -(-self.percent * (size + other) // (100 + self.percent))
+
+    def low(self) -> np.uint64:
+        """The bound below which a set's shingles belong to its first ones."""
+        return np.uint64(min(1.0, COUNTED * (1 - self.percent / 100)) * (2.0**64 - 4096))
+
 
 SETS = "doc_id long, n_shingles long, key_a long, key_b long, first array<long>"
 
 
 def describe(docs: DataFrame, rule: Rule) -> DataFrame:
     """Per document the size of its set, a 128-bit key of the whole set, and its first shingles."""
-    limit = np.uint64(min(1.0, COUNTED * (1 - rule.percent / 100)) * (2.0**64 - 4096))
+    limit = rule.low()
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("key_a", pa.int64()),
                         ("key_b", pa.int64()), ("first", pa.list_(pa.int64()))])
 
@@ -124,48 +134,90 @@ def meeting_groups(entries: DataFrame) -> DataFrame:
         "hub", "_m.i", "_m.j", "doc_id", "weight")
 
 
-def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def spanning_links(tokens: np.ndarray, sizes: np.ndarray, similar: Callable) -> tuple[list[tuple[int, int]], np.ndarray]:
     """Links between similar sets that connect all that any links between them would connect.
 
+    ``tokens`` holds the sets one after the other, none of them empty. ``similar(at, common)`` says
+    which sets are similar to set ``at``, given how many tokens each shares with it. Returns pairs of
+    set numbers, and for each set the number of its connected part.
+
     One set at a time is compared with all others, beginning with the first. Sets that are already
     connected need no comparison with each other, so the next one always comes from outside the
     largest connected part, until all sets not yet compared lie in one part.
     """
-    sizes = np.array([len(s) for s in sets])
-    tokens, places = np.unique(np.concatenate(sets), return_inverse=True)
+    distinct, places = np.unique(tokens, return_inverse=True)
     starts = np.cumsum(sizes) - sizes
-    part = np.arange(len(ids))
-    waiting = np.ones(len(ids), dtype=bool)
-    held = np.zeros(len(tokens), dtype=np.int64)
+    part = np.arange(len(sizes))
+    waiting = np.ones(len(sizes), dtype=bool)
+    held = np.zeros(len(distinct), dtype=np.int64)
     links, at = [], 0
-    while True:
+    while len(sizes):
         waiting[at] = False
         mine = places[starts[at] : starts[at] + sizes[at]]
         held[mine] = 1
         common = np.add.reduceat(held[places], starts)
         held[mine] = 0
-        for other in np.flatnonzero(100 * common >= percent * (sizes[at] + sizes - common)):
+        for other in np.flatnonzero(similar(at, common)):
             if part[other] != part[at]:
-                links.append((int(ids[at]), int(ids[other])))
+                links.append((at, other))
                 part[part == part[other]] = part[at]
         if not waiting.any():
-            return links
+            break
         outside = np.flatnonzero(waiting & (part != np.bincount(part[waiting]).argmax()))
         if not len(outside):
-            return links
+            break
         at = outside[0]
+    return links, part
+
+
+def likely_groups(groups: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
+    """Split groups into parts whose documents may be similar, judged by their first shingles.
+
+    Adds the column part. Similar sets always stay together; documents without a likely partner go.
+    """
+
+    def split(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("weight", "descending"), ("doc_id", "ascending")])
+        first = table["first"].combine_chunks()
+        tokens, seen = first.flatten().to_numpy().view(np.uint64), first.value_lengths().to_numpy()
+        size = table["n_shingles"].to_numpy()
+        starts = np.cumsum(seen) - seen
+        low = np.add.reduceat(tokens < rule.low(), starts, dtype=np.int64)
+        # Tokens that no other document of the group has can't be shared; many documents have few others.
+        _, places, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+        shared = counts[places] > 1
+        left = np.add.reduceat(shared, starts, dtype=np.int64)
+        rows = np.flatnonzero(left >= np.maximum(1, low - rule.slack(size)))
+        stays = np.zeros(len(size), dtype=bool)
+        stays[rows] = True
+        size, low = size[rows], low[rows]
+
+        def similar(at: int, common: np.ndarray) -> np.ndarray:
+            overlap = rule.overlap(size[at], size)
+            least = np.maximum(low[at] - size[at], low - size) + overlap
+            return (overlap <= np.minimum(size[at], size)) & (common >= np.maximum(1, least))
+
+        _, part = spanning_links(tokens[shared & np.repeat(stays, seen)], left[rows], similar)
+        several = np.bincount(part, minlength=1)[part] > 1
+        kept = table.select(["hub", "i", "j", "doc_id", "weight"]).take(pa.array(rows[several]))
+        return kept.append_column("part", pa.array(part[several], pa.int64()))
+
+    sketched = groups.join(sets.select("doc_id", "n_shingles", "first"), "doc_id")
+    return sketched.groupBy("hub", "i", "j").applyInArrow(
+        split, "hub long, i int, j int, doc_id long, weight long, part long")
 
 
 def link_groups(docs: DataFrame, groups: DataFrame, rule: Rule) -> DataFrame:
-    """Compare the whole sets of all documents that meet in a group; columns a and b."""
+    """Compare the whole sets of all documents that meet in a part of a group; columns a and b."""
 
     def compare(table: pa.Table) -> pa.Table:
-        links = []
-        if len(table) > 1:
-            table = table.sort_by([("weight", "descending"), ("doc_id", "ascending")])
-            links = spanning_links(table["doc_id"].to_numpy(), list(shingle_sets(table["text"].to_pylist(), rule.words)),
-                                   rule.percent)
-        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
+        table = table.sort_by([("weight", "descending"), ("doc_id", "ascending")])
+        sets = list(shingle_sets(table["text"].to_pylist(), rule.words))
+        sizes = np.array([len(s) for s in sets])
+        links, _ = spanning_links(np.concatenate(sets), sizes, lambda at, common: (
+            100 * common >= rule.percent * (sizes[at] + sizes - common)))
+        ends = table["doc_id"].to_numpy()[np.array(links, dtype=np.int64).reshape(-1, 2)]
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
     # Most documents meet no other; the bit table keeps their texts out of the shuffle.
     known = Membership(groups.select(F.xxhash64("doc_id").alias("h")))
@@ -175,7 +227,7 @@ def link_groups(docs: DataFrame, groups: DataFrame, rule: Rule) -> DataFrame:
         return pd.Series(known.may_hold(hashed.to_numpy()))
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(may_meet(F.xxhash64("doc_id")))
-    return groups.join(texts, "doc_id").groupBy("hub", "i", "j").applyInArrow(compare, "a long, b long")
+    return groups.join(texts, "doc_id").groupBy("hub", "i", "j", "part").applyInArrow(compare, "a long, b long")
 
 
 def link(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
@@ -192,7 +244,8 @@ def link(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
         .groupBy(*key).agg(F.min(F.struct("doc_id", "first")).alias("_d")).select(*key, "_d.*")
     )
     groups = meeting_groups(stored(index_entries(classes, rule), "entries"))
-    found = components(link_groups(docs, groups, rule))
+    likely = stored(likely_groups(groups, described, rule), "likely")
+    found = components(link_groups(docs, likely, rule))
     leaders = described.where((F.col("n_shingles") > 0)).groupBy(*key).agg(F.min("doc_id").alias("_leader"))
     leaders = leaders.join(found, F.col("_leader") == F.col("id"), "left").select(
         *key, F.coalesce("component", "_leader").alias("_component"))
