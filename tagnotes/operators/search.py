@@ -45,6 +45,12 @@ def active_search_view(store: Store) -> DataFrame:
     return search_view(store).where("is_active").orderBy(F.desc("created_at"), F.asc("id"))
 
 
+def register_views(store: Store) -> None:
+    """Make both views available to ``spark.sql`` as ``v_kb_search`` and ``v_active_kb_search``."""
+    search_view(store).createOrReplaceTempView("v_kb_search")
+    active_search_view(store).createOrReplaceTempView("v_active_kb_search")
+
+
 def contains_all(tags: Column, wanted: list[str | None]) -> Column:
     """True when ``tags`` holds every wanted term; an empty list matches, a null term never does."""
     if any(t is None for t in wanted):

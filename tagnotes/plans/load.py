@@ -151,14 +151,3 @@ def run_load(store: Store, files: DataFrame, settings: LoadSettings, run_folder:
     if publish_version and not path_exists(spark, f"{version}/_PUBLISHED"):
         publish(spark, version)
     return LoadResult(new_store, judged, changes, rejects, stats)
-
-
-def write_result(result: LoadResult, run_folder: str) -> LoadResult:
-    """Write a planned load's outputs into a new folder and return them read back."""
-    spark = result.judged.sparkSession
-    new_store = write_store(result.store, f"{run_folder}/store")
-    out = {}
-    for name in ("changes", "rejects", "stats"):
-        getattr(result, name).write.mode("errorifexists").parquet(f"{run_folder}/{name}")
-        out[name] = spark.read.parquet(f"{run_folder}/{name}")
-    return LoadResult(new_store, result.judged, out["changes"], out["rejects"], out["stats"])

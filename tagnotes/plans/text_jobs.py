@@ -16,7 +16,6 @@ from tagnotes.functions.dates import parse_resource_date
 from tagnotes.operators import extract as X
 from tagnotes.operators import validate as V
 from tagnotes.operators.ids import rank_rows
-from tagnotes.operators.merge import classify_changes
 from tagnotes.plans.load import judged_blocks
 from tagnotes.session import fresh_folder
 from tagnotes.sources import files as FS
@@ -316,11 +315,6 @@ def approx_body_length_percentiles(spark: SparkSession, folder: str) -> DataFram
     )
 
 
-def classify_changes_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Change log of the first load (unwritten)."""
-    return classify_changes(_classified(spark, folder), tables.records(spark, folder))
-
-
 # Reference SQL (DuckDB, over ``note_files`` registered as a view) for the file-level job whose
 # result plain SQL states directly; the tests compare the job with it.
 DUPLICATE_FILES_SQL = """

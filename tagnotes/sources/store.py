@@ -1,8 +1,9 @@
 """The stored tables (records, tags, links) as versioned Parquet folders.
 
 A store version is a folder holding ``records/``, ``tags/`` and ``record_tags/``, each written by
-Spark's Parquet writer, which leaves a ``_SUCCESS`` marker only when a table is complete. A
-reader refuses a version where any marker is missing. Versions are never changed in place: a
+Spark's Parquet writer, which leaves a ``_SUCCESS`` marker only when a table is complete. The
+table ``manifest/``, written last, lists the data files of all three. A reader refuses a version
+where a marker or a listed file is missing. Versions are never changed in place: a
 load writes a new version and then publishes it with an empty marker file, so readers see
 either the old version or the new one, never a mix.
 """
@@ -18,6 +19,7 @@ from tagnotes import schemas
 from tagnotes.session import configure
 
 TABLES = ("records", "tags", "record_tags")
+MANIFEST = "manifest"
 
 
 @dataclass
@@ -70,23 +72,44 @@ def write_store(store: Store, folder: str) -> Store:
     store = conform(store)
     for name in TABLES:
         store.table(name).write.mode("errorifexists").parquet(f"{folder}/{name}")
-    return read_store(store.records.sparkSession, folder)
+    spark = store.records.sparkSession
+    files = sorted(_data_files(_open(spark, folder)))
+    spark.createDataFrame(files, "table string, file string").coalesce(1).write.parquet(f"{folder}/{MANIFEST}")
+    return read_store(spark, folder)
+
+
+def _open(spark: SparkSession, folder: str) -> Store:
+    return Store(
+        *(spark.read.schema(schemas.STORE_SCHEMAS[n]).parquet(f"{folder}/{n}") for n in TABLES)
+    )
+
+
+def _data_files(store: Store) -> set[tuple[str, str]]:
+    """Table and name of every data file that a scan of the written tables would read."""
+    return {(n, path.rsplit("/", 1)[-1]) for n in TABLES for path in store.table(n).inputFiles()}
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """True when every table of the version has its completion marker."""
-    return all(path_exists(spark, f"{folder}/{name}/_SUCCESS") for name in TABLES)
+    """True when every table of the version, and the list of its files, has its completion marker."""
+    return not _unfinished(spark, folder)
+
+
+def _unfinished(spark: SparkSession, folder: str) -> list[str]:
+    return [n for n in (*TABLES, MANIFEST) if not path_exists(spark, f"{folder}/{n}/_SUCCESS")]
 
 
 def read_store(spark: SparkSession, folder: str) -> Store:
     """Read a store version with the fixed schemas; refuse an incomplete version."""
     configure(spark)
-    missing = [n for n in TABLES if not path_exists(spark, f"{folder}/{n}/_SUCCESS")]
+    missing = _unfinished(spark, folder)
     if missing:
         raise ValueError(f"store version {folder} is incomplete: {', '.join(missing)} not finished")
-    return Store(
-        *(spark.read.schema(schemas.STORE_SCHEMAS[n]).parquet(f"{folder}/{n}") for n in TABLES)
-    )
+    store = _open(spark, folder)
+    listed = {tuple(r) for r in spark.read.parquet(f"{folder}/{MANIFEST}").select("table", "file").collect()}
+    lost = sorted(listed - _data_files(store))
+    if lost:
+        raise ValueError(f"store version {folder} is incomplete: {len(lost)} data files missing, first {'/'.join(lost[0])}")
+    return store
 
 
 def publish(spark: SparkSession, version_folder: str) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import shutil
 
 import duckdb
 import pytest
@@ -154,6 +155,23 @@ def test_store_round_trip_and_incomplete_version(spark, scratch):
         read_store(spark, f"{scratch}/v2")
 
 
+def test_version_without_one_data_file_is_refused(spark, scratch):
+    store = _tiny_store(spark)
+    write_store(Store(store.records.repartition(3, "id"), store.tags, store.record_tags), f"{scratch}/v1")
+    shutil.copytree(f"{scratch}/v1", f"{scratch}/v2", ignore=lambda folder, names: (
+        [n for n in names if n.endswith(".parquet")][:1] if folder.endswith("/records") else []))
+    assert read_store(spark, f"{scratch}/v1").records.count() == 3
+    with pytest.raises(ValueError, match="data files missing"):
+        read_store(spark, f"{scratch}/v2")
+
+
+def test_views_answer_sql(spark):
+    S.register_views(_tiny_store(spark))
+    found = spark.sql("SELECT id FROM v_active_kb_search WHERE array_contains(tags, 'a')").collect()
+    assert [r.id for r in found] == [1]
+    assert spark.sql("SELECT id FROM v_kb_search WHERE array_contains(tags, 'a') ORDER BY id").count() == 2
+
+
 def test_jdbc_delivery_round_trip(spark):
     store = _tiny_store(spark)
     url = "jdbc:derby:memory:tagnotes_test;create=true"
