@@ -221,19 +221,23 @@ def answer_searches(searches: DataFrame, view: DataFrame) -> DataFrame:
 def search_hit_counts(searches: DataFrame, view: DataFrame) -> DataFrame:
     """Hits per search, zero included, with the number of distinct terms and a null-term flag.
 
-    Searches without terms are counted from the number of eligible records, without building
-    their (search x record) product.
+    Searches for the same terms are answered once, whatever the order of the terms. Searches without
+    terms are counted from the number of eligible records, without building their (search x record)
+    product.
     """
     terms = _search_terms(searches)
     recs = _view_tags(view)
     totals = recs.agg(
         F.count(F.lit(1)).alias("n_all"), F.count_if("is_active").alias("n_active")
     ).withColumn("_k", F.lit(1))
-    with_terms = searches.join(terms.where("n_terms > 0 and not has_null_term").select("search_id"),
-                               "search_id", "left_semi")
-    counted = answer_searches(with_terms, view).groupBy("search_id").agg(
-        F.count(F.lit(1)).alias("_hits")
+    asked = terms.where("n_terms > 0 and not has_null_term").select(
+        "search_id", F.array_sort("terms").alias("wanted"), F.coalesce("active_only", F.lit(True)).alias("active_only")
     )
+    different = asked.groupBy("wanted", "active_only").agg(F.min("search_id").alias("search_id"))
+    found = answer_searches(different, view).groupBy("search_id").agg(F.count(F.lit(1)).alias("_hits"))
+    counted = asked.join(
+        different.join(found, "search_id").drop("search_id"), ["wanted", "active_only"]
+    ).groupBy("search_id").agg(F.sum("_hits").alias("_hits"))
     return (
         terms.join(counted, "search_id", "left")
         .withColumn("_k", F.lit(1))

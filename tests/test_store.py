@@ -130,6 +130,15 @@ def test_narrowed_search_equals_filtering_the_whole_view(spark, data_root, folde
             assert got == want, (wanted, active_only)
 
 
+def test_hit_counts_of_repeated_searches(spark):
+    searches = spark.createDataFrame(
+        [(1, ["a", "b"], False), (2, ["b", "a", "a"], False), (3, ["a"], False), (4, ["a"], True),
+         (5, [], True), (6, ["a", None], False), (7, ["none"], False)],
+        "search_id long, wanted array<string>, active_only boolean")
+    rows = S.search_hit_counts(searches, S.search_view(_tiny_store(spark))).collect()
+    assert {r.search_id: r.hits for r in rows} == {1: 1, 2: 1, 3: 2, 4: 1, 5: 2, 6: 0, 7: 0}
+
+
 def test_index_search_agrees_with_cache(spark):
     store = _tiny_store(spark)
     postings = S.build_tag_index(store.records)
