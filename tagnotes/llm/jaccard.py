@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tagnotes.llm.graph import components
 from tagnotes.llm.hashing import mix, shingle_sets
 from tagnotes.llm.membership import Membership
-from tagnotes.llm.tables import documents, stored
+from tagnotes.llm.tables import documents, stored, with_given_ids, with_row_ids
 
 FREQUENT = 1024  # documents that hold a shingle of the frequent class in their first ones, more than
 COUNTED = 1.3  # frequencies are counted on this many times the share of shingles a prefix takes
@@ -255,9 +255,13 @@ def link(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
-    """Keep one document of each component, the one with the smallest doc_id, and all others as they are."""
-    copies = link(docs, rule).where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each component, the one with the smallest doc_id, and all others as they are.
+
+    Rows that share a doc_id are documents of their own, so one of several equal rows stays.
+    """
+    rows = with_row_ids(docs)
+    copies = link(rows, rule).where(F.col("component_id") != F.col("doc_id")).select("doc_id")
+    return with_given_ids(rows.join(copies, "doc_id", "left_anti")).select(*docs.columns)
 
 
 def link_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Removing long strings that already occurred earlier in the collection.
 
 Every byte covered by a string of ``LENGTH`` bytes that also starts earlier (in a document with a
-smaller id, or further ahead in the same one) is removed. The search has three steps:
+smaller id, or further ahead in the same one) is removed. Rows that share an id count as documents
+one after the other, so one of several equal rows stays whole. The search has three steps:
 
 1. Equal strings share an anchor (see ``anchors``), so anchors that occur once are dropped.
 2. Each remaining anchor has a home, the place where it occurs first. The parts of documents around
@@ -27,7 +28,7 @@ from pyspark.sql.types import StructType
 from tagnotes.llm.anchors import GRAM, find_anchors
 from tagnotes.llm.membership import Membership
 from tagnotes.llm.suffixes import repeated_bytes
-from tagnotes.llm.tables import documents, stored
+from tagnotes.llm.tables import documents, stored, with_given_ids, with_row_ids
 
 LENGTH = 100
 GROUP_BYTES = 1 << 21  # text that the parts around one group's anchors have, about
@@ -238,15 +239,17 @@ DIGEST = pa.schema([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_span
 
 def cut_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document once strings of 100 bytes that occurred earlier are removed."""
-    docs = documents(spark, folder).select("doc_id", "text")
-    return cut(docs, find_repeats(docs), lambda data, stays, runs: (
-        len(data), len(data) - len(stays), len(runs), hashlib.sha256(stays).hexdigest()), DIGEST)
+    rows = with_row_ids(documents(spark, folder).select("doc_id", "text"))
+    return with_given_ids(cut(rows, find_repeats(rows), lambda data, stays, runs: (
+        len(data), len(data) - len(stays), len(runs), hashlib.sha256(stays).hexdigest()), DIGEST))
 
 
 def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """The documents without repeated strings; a character that loses any byte goes as a whole."""
     text = pa.schema([("text", pa.string())])
-    left = cut(docs, find_repeats(docs, length), lambda data, stays, runs: (stays.decode("utf-8", "ignore"),), text)
+    rows = with_row_ids(docs)
+    left = with_given_ids(cut(
+        rows, find_repeats(rows, length), lambda data, stays, runs: (stays.decode("utf-8", "ignore"),), text))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return left.select(*docs.columns)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tagnotes.operators.ids import rank_rows
 from tagnotes.session import fresh_folder
 from tagnotes.sources.tables import read_table
 
@@ -23,3 +25,25 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = fresh_folder(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """Give every row a doc_id of its own, and keep the one it came with in the column _given_id.
+
+    The new ids follow the order of the given ones; rows that share one are ordered by a hash of
+    their text. Null ids stay null. Ids that are unique already are kept, so only a table with
+    repeated ones is numbered, and written once with its numbers.
+    """
+    rows = docs.withColumn("_given_id", F.col("doc_id")).withColumn("doc_id", F.col("doc_id").cast("long"))
+    shared = rows.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    if not shared.limit(1).count():
+        return rows
+    # The place in the input tells equal rows apart and spreads them over tasks.
+    placed = rows.withColumn("_hash", F.xxhash64("text")).withColumn("_place", F.monotonically_increasing_id())
+    numbered = rank_rows(placed, ["doc_id", "_hash", "_place"], "_row")
+    return numbered.withColumn("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("_row"))).select(*rows.columns)
+
+
+def with_given_ids(rows: DataFrame) -> DataFrame:
+    """Put back the doc_ids that ``with_row_ids`` replaced."""
+    return rows.withColumn("doc_id", F.col("_given_id")).drop("_given_id")

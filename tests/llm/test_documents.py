@@ -90,6 +90,21 @@ def test_dropping_repeats_keeps_whole_characters(spark):
     assert left[1].n_chars == 1 and left[1].size == "own"
 
 
+def test_one_of_repeated_rows_stays_whole(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    # Document 7 stands there three times, document 9 twice with different texts.
+    rows = [(7, one), (9, two), (7, one), (3, three), (9, three + " end"), (7, one), (12, two + " tail"), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(3)
+    order = lambda df: sorted(((r.doc_id, r.text) for r in df.collect()), key=str)
+    cut = repeats.drop_repeats(docs)
+    assert cut.schema == docs.schema
+    assert order(cut) == sorted(
+        [(7, one), (7, ""), (7, ""), (9, two), (9, " end"), (3, three), (12, " tail"), (None, one)], key=str)
+    kept = jaccard.drop_near_copies(docs)
+    assert kept.schema == docs.schema
+    assert order(kept) == sorted([(7, one), (9, two), (3, three), (None, one)], key=str)
+
+
 def test_licence_phrases(spark):
     texts = ["Under THE mit-license; under the MIT license", "CC BY-NC, cc by", None, "",
              "This work is licensed under the GNU General Public License, version 3.", "mit license version 2",
