@@ -4,7 +4,8 @@ Every pair of neighbouring words is a term. The bits of a term's hash vote for o
 bits of the fingerprint, with the weight of the term, so texts that share most terms get
 fingerprints that differ in few bits. Near fingerprints are found in block tables: with the bits
 cut into ``radius + 2`` blocks, two fingerprints within the radius agree in at least two whole
-blocks, so a table for each choice of two blocks, keyed by them, meets every near pair.
+blocks. A table for each block brings together those that agree in it, and there each further
+block picks the pairs to compare, so every near pair is met.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from tagnotes.llm.tables import documents, stored
 
 BITS = 128
 RADIUS = 3
+COPY_RADIUS = 24  # holds 95 % of the pairs that share four fifths of their five-word shingles
+GROUP_BLOCK = 1 << 15  # fingerprints of one group that are compared in one task, per side
 TERM_WORDS = 2
 _SECOND = np.uint64(0xD6E8FEB86659FD93)
 
@@ -54,41 +57,117 @@ def likeness(a: bytes, b: bytes) -> float:
     return max(0.0, math.cos(math.pi * apart / BITS))
 
 
-def near_pairs(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """Pairs (a, b) with a < b of different fingerprints at most ``radius`` bits apart, each once.
+def block_values(bits: np.ndarray, blocks: int) -> np.ndarray:
+    """The number that each of ``blocks`` runs of bits holds, for fingerprints of 16 bytes a row."""
+    single = np.unpackbits(bits, axis=1)
+    edges = [round(i * BITS / blocks) for i in range(blocks + 1)]
+    return np.stack([single[:, a:b] @ (1 << np.arange(b - a)) for a, b in itertools.pairwise(edges)], axis=1)
 
-    ``prints`` has a column ``fingerprint`` of hexadecimal text; repeated ones count once.
-    """
-    blocks = radius + 2
-    edges = [round(i * BITS / 4 / blocks) for i in range(blocks + 1)]  # in hexadecimal digits
-
-    def block(c: str | Column, i: int) -> Column:
-        return F.substring(c, edges[i] + 1, edges[i + 1] - edges[i])
 
-    choices = list(itertools.combinations(range(blocks), 2))
-    keys = F.array(*[
-        F.struct(F.lit(t).alias("t"), F.concat(block("fingerprint", i), block("fingerprint", j)).alias("k"))
-        for t, (i, j) in enumerate(choices)
-    ])
-    table = prints.select("fingerprint").distinct().select("fingerprint", F.explode(keys).alias("key"))
-    left = table.select("key", F.col("fingerprint").alias("a"))
-    right = table.select("key", F.col("fingerprint").alias("b"))
+def count_pairs(bits: np.ndarray, counts: np.ndarray, group: np.ndarray, slot: np.ndarray, mixed: np.ndarray,
+                table: int, radius: int) -> np.ndarray:
+    """For each fingerprint, the summed ``counts`` of the others of its group within the radius.
 
-    def half(c: str, start: int) -> Column:
-        return F.conv(F.substring(c, start, 8), 16, 10).cast("long")
-
-    apart = sum((F.bit_count(half("a", s).bitwiseXOR(half("b", s))) for s in range(9, 33, 8)),
-                F.bit_count(half("a", 1).bitwiseXOR(half("b", 1))))
-    return left.join(right, "key").where((F.col("a") < F.col("b")) & (apart <= radius)).select("a", "b").distinct()
+    Fingerprints of a group agree in block ``table``. A pair counts only where that is the first block
+    in which it agrees. In groups marked ``mixed``, only pairs from different slots count.
+    """
+    near = np.zeros(len(bits), dtype=np.int64)
+    values = block_values(bits, radius + 2)
+    for second in range(table + 1, radius + 2):
+        key = group << 32 | values[:, second]
+        order = np.argsort(key, kind="stable")
+        ordered = key[order]
+        left = np.searchsorted(ordered, ordered, side="right") - np.arange(len(order)) - 1
+        (high, low), own, held = bits[order].view(np.uint64).T.copy(), values[order], counts[order]
+        slots, across, found = slot[order], mixed[order], np.zeros(len(order), dtype=np.int64)
+        step, at = 1, np.flatnonzero(left > 0)
+        while len(at):  # every fingerprint with the one ``step`` places on, while both blocks agree
+            if 4 * len(at) > len(order):  # whole arrays are faster than picking most of their rows
+                apart = np.bitwise_count(high[:-step] ^ high[step:]) + np.bitwise_count(low[:-step] ^ low[step:])
+                a = np.flatnonzero((apart <= radius) & (left[:-step] >= step))
+            else:
+                at = at[left[at] >= step]
+                a = at[np.bitwise_count(high[at] ^ high[at + step]) + np.bitwise_count(low[at] ^ low[at + step]) <= radius]
+            a = a[~across[a] | (slots[a] != slots[a + step])]
+            a = a[(own[a, :second] == own[a + step, :second]).sum(axis=1) == 1]
+            found[a] += held[a + step]
+            found[a + step] += held[a]
+            step += 1
+            at = at[left[at] >= step]
+        near[order] += found
+    return near
 
 
 def count_near(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """Per fingerprint, the number of rows whose fingerprint is within the radius, its own included."""
-    sizes = prints.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n"))
-    pairs = near_pairs(sizes, radius)
-    both = pairs.union(pairs.select("b", "a")).toDF("fingerprint", "other")
-    others = both.join(sizes.select(F.col("fingerprint").alias("other"), "n"), "other").select("fingerprint", "n")
-    return others.union(sizes).groupBy("fingerprint").agg(F.sum("n").alias("n_near"))
+    """Per fingerprint, the number of rows whose fingerprint is within the radius, its own included.
+
+    ``prints`` has a column ``fingerprint`` of hexadecimal text.
+    """
+    parts = max(1, int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    sizes = stored(prints.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")), "sizes")
+    packed = sizes.select(F.unhex("fingerprint").alias("bits"), "n")
+
+    def matrix(column) -> np.ndarray:
+        return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(-1, BITS // 8)
+
+    def groups(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray]]:
+        values = block_values(matrix(batch.column("bits")), radius + 2)
+        for table in range(radius + 1):  # the last block is never the first of two
+            order = np.argsort(values[:, table], kind="stable")
+            found, heads = np.unique(values[order, table], return_index=True)
+            yield from ((table, int(v), rows) for v, rows in zip(found, np.split(order, heads[1:])))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                found = zip(*((t, v, len(rows)) for t, v, rows in groups(batch)))
+                yield pa.record_batch([pa.array(c, pa.int64()) for c in found], names=["t", "v", "size"])
+
+    # Large groups are dealt into slots, and every two slots meet in a group of their own.
+    large = packed.mapInArrow(measure, "t long, v long, size long").groupBy("t", "v").agg(F.sum("size").alias("size"))
+    slots = {(r["t"], r["v"]): -(-r["size"] // GROUP_BLOCK) for r in large.where(F.col("size") > GROUP_BLOCK).collect()}
+    laid = pa.schema([*((c, pa.int64()) for c in ("t", "v", "i", "j", "slot")), ("bits", pa.binary()), ("n", pa.binary())])
+
+    def lay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            bits, n, out = matrix(batch.column("bits")), batch.column("n").to_numpy(), []
+            words = bits.view(np.uint64)
+            hashed = mix(words[:, 0] ^ mix(words[:, 1]))
+            for t, v, rows in groups(batch):
+                count = slots.get((t, v), 1)
+                dealt = hashed[rows] % np.uint64(count)
+                for slot in range(count):
+                    own = rows[dealt == slot]
+                    if len(own):
+                        data = bits[own].tobytes(), n[own].tobytes()
+                        out += [(t, v, min(k, slot), max(k, slot), slot, *data) for k in range(count)]
+            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*out), laid)], schema=laid)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [b for b in batches if b.num_rows]
+        if not batches:
+            return
+        rows = pa.Table.from_batches(batches).sort_by("t")
+        table = rows["t"].to_numpy()
+        for t in np.unique(table):
+            part = rows.slice(int(np.searchsorted(table, t)), int((table == t).sum()))
+            bits, n = matrix(part["bits"]), np.frombuffer(b"".join(part["n"].to_pylist()), dtype=np.int64)
+            v, i, j, slot = (part[c].to_numpy() for c in ("v", "i", "j", "slot"))
+            _, group = np.unique(np.stack([v, i, j], axis=1), axis=0, return_inverse=True)
+            each = [len(b) // (BITS // 8) for b in part["bits"].to_pylist()]
+            found = count_pairs(bits, n, *(np.repeat(c, each) for c in (group, slot, i != j)), int(t), radius)
+            hit = np.flatnonzero(found)
+            yield pa.record_batch([pa.array([b.tobytes() for b in bits[hit]], pa.binary()), pa.array(found[hit])],
+                                  names=["bits", "n"])
+
+    met = packed.mapInArrow(lay, "t long, v long, i long, j long, slot long, bits binary, n binary")
+    others = met.repartition(parts, "t", "v", "i", "j").mapInArrow(compare, "bits binary, n long")
+    return (
+        others.select(F.lower(F.hex("bits")).alias("fingerprint"), "n").union(sizes)
+        .groupBy("fingerprint").agg(F.sum("n").alias("n_near"))
+    )
 
 
 def with_next(docs: DataFrame, run, schema: str) -> DataFrame:
@@ -192,4 +271,4 @@ def compare_edits(docs: DataFrame) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents, how an edit moves them, and how many documents lie near."""
     prints = stored(compare_edits(documents(spark, folder)), "fingerprints")
-    return prints.join(count_near(prints.select("fingerprint")), "fingerprint").select(*prints.columns, "n_near")
+    return prints.join(count_near(prints.select("fingerprint"), COPY_RADIUS), "fingerprint").select(*prints.columns, "n_near")

@@ -146,6 +146,27 @@ def test_near_fingerprints_match_all_pairs(spark):
     assert {r.fingerprint: r.n_near for r in fingerprints.count_near(table).collect()} == want
 
 
+@pytest.mark.parametrize("block", [1 << 15, 40])
+def test_near_copies_have_near_fingerprints(spark, monkeypatch, block):
+    monkeypatch.setattr(fingerprints, "GROUP_BLOCK", block)
+    rng = np.random.default_rng(8)
+    texts = []
+    for _ in range(30):
+        words = rng.integers(0, 5000, 400).astype(str)
+        texts.append(" ".join(words))
+        for _ in range(4):  # about four fifths of the five-word shingles stay
+            edited = words.copy()
+            edited[rng.choice(400, 9, replace=False)] = "new"
+            texts.append(" ".join(edited))
+    prints = fingerprints.fingerprints([*texts, texts[0]])
+    apart = lambda a, b: (int.from_bytes(a) ^ int.from_bytes(b)).bit_count()
+    want = {p.hex(): sum(apart(p, q) <= fingerprints.COPY_RADIUS for q in prints) for p in prints}
+    table = spark.createDataFrame([(p.hex(),) for p in prints], "fingerprint string")
+    found = {r.fingerprint: r.n_near for r in fingerprints.count_near(table, fingerprints.COPY_RADIUS).collect()}
+    assert found == want
+    assert np.mean([found[prints[i].hex()] >= 5 for i in range(0, 150, 5)]) > 0.8
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, "w " * n, s) for i, (n, s) in enumerate([(10, "a"), (500, "b"), (500, "b"), (40, None), (0, "c"), (3000, "d")])]
     mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
