@@ -41,6 +41,12 @@ NOTICES = (
            "this work is licensed under the gnu general public license version 3"),
     Notice("gpl-2", "gnu general public license version 2",
            "this work is licensed under the gnu general public license version 2"),
+    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy",
+           "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    Notice("gpl-3", "gnu general public license as published by the free software foundation either version 3",
+           "gnu general public license as published by the free software foundation either version 3 of the license"),
+    Notice("gpl-2", "gnu general public license as published by the free software foundation either version 2",
+           "gnu general public license as published by the free software foundation either version 2 of the license"),
     Notice("lgpl", "gnu lesser general public license",
            "under the terms of the gnu lesser general public license as published by the free software foundation"),
     Notice("agpl", "gnu affero general public license",

@@ -117,6 +117,16 @@ def test_licence_phrases(spark):
     assert rows[4].score == 1.0 and rows[2].score == 0.0 and 0 < rows[1].score < 1
 
 
+def test_usual_licence_headers(spark):
+    header = ("it under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation, "
+              "either version {} of the License, or\n# (at your option) any later version.")
+    texts = ["Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and "
+             "associated documentation files", header.format("", 3), header.format("", 2), header.format("Lesser ", 3)]
+    rows = {r.doc_id: r for r in licenses.scan(frame(spark, texts)).collect()}
+    assert [rows[i].labels for i in range(4)] == ["mit", "gpl-3", "gpl-2", "lgpl"]
+    assert all(r.n_base == 0 and r.base_labels == "" for r in rows.values())
+
+
 def test_edited_texts_and_fingerprints(spark, odd_texts):
     rows = {r.doc_id: r for r in fingerprints.compare_edits(frame(spark, odd_texts).repartition(3)).collect()}
     assert len(rows) == len(odd_texts)
