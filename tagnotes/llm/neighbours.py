@@ -4,7 +4,8 @@ Each tree gives every vector a string of bits, one for the side of each of its r
 keeps the strings in a sorted array. A query descends in all trees at once to the longest prefix
 it shares with enough vectors: it starts at full length and goes up one bit at a time, in every
 tree together, until the vectors found under its prefixes reach the wanted share. These are then
-scored exactly. Vectors and queries are dealt into blocks of bounded size, every block of
+scored exactly. Planes only see directions, while a long vector can have a great inner product at a
+wide angle, so vectors well above the median length are always scored. Vectors and queries are dealt into blocks of bounded size, every block of
 queries meets every block of vectors, and each block builds its own forest.
 """
 
@@ -22,6 +23,7 @@ TREES = 48
 DEPTH = 16
 REACH = 0.4  # share of a block's vectors that a query scores at least
 LEAST = 20  # ... and at least this many vectors for each neighbour wanted
+LONG = 1.25  # times the median length, above which every query scores a vector
 VECTOR_BLOCK = 8192
 QUERY_BLOCK = 4096
 _SLACK = 1e-9
@@ -64,10 +66,13 @@ def nearest(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids
             k: int = NEIGHBOURS, reach: float = REACH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query ids, vector ids and scores of each query's ``k`` best candidates, itself left out."""
     forest = PrefixForest(vectors)
+    lengths = np.linalg.norm(vectors, axis=1)
+    long = lengths > LONG * np.median(lengths)
     out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for at in range(0, len(queries), 512):
         part, part_ids = queries[at : at + 512], query_ids[at : at + 512]
         found = forest.candidates(part, min(len(ids), max(LEAST * k, int(reach * len(ids)))))
+        found |= long
         found &= part_ids[:, None] != ids[None, :]
         rough = np.where(found, part @ vectors.T, -np.inf)
         for query, query_id, scores in zip(part, part_ids, rough):

@@ -101,6 +101,19 @@ def test_neighbours_recall_and_ties(spark):
     assert neighbours.search(table.limit(0), table).count() == 0
 
 
+@pytest.mark.parametrize("spread", [0, 0.2, 0.7])
+def test_neighbours_recall_with_varied_lengths(spread):
+    rng = np.random.default_rng(3)
+    vectors = rng.standard_normal((4000, 64))
+    vectors *= (np.exp(spread * rng.standard_normal(4000)) / np.linalg.norm(vectors, axis=1))[:, None]
+    ids, asked = np.arange(4000), np.arange(0, 4000, 40)
+    query_ids, found, _ = neighbours.nearest(vectors, ids, vectors[asked], asked)
+    scores = vectors[asked] @ vectors.T
+    scores[np.arange(100), asked] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert np.mean([len(set(b) & set(found[query_ids == q])) / 20 for q, b in zip(asked, best)]) >= 0.9
+
+
 def as_pattern(glob):
     parts = re.split(r"(\*+)", glob)
     return "".join({0: ""}.get(len(p), ".*" if len(p) > 1 else "[^/]*") if p[:1] == "*" else re.escape(p) for p in parts)
