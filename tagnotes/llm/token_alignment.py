@@ -11,13 +11,17 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +29,9 @@ from tagnotes.llm.sentence_pieces import SPACE, PieceEncoder
 from tagnotes.llm.tables import documents, stored
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
-RUN_LETTERS = 1 << 19  # letters of the texts that are aligned together, about
-KNOWN_WORDS = 1 << 18  # words whose tokens a task remembers
-WORD_LENGTH = 64  # longer words are tokenised afresh each time
+RUN_BYTES = 1 << 19  # bytes of the texts that are aligned together, about
+KNOWN_WORDS = 1 << 19  # words whose tokens a task remembers
+WORD_LENGTH = 64  # letters of the longest word that is remembered
 LEAD = 16  # every so many values, one is looked up first and leads the others
 HELD_PAIRS = 1 << 22  # distinct pairs that a task adds up before it sends them on, about
 COMMON_PAIRS = 1 << 20  # the most frequent pairs, whose counts every task knows, at most
@@ -93,6 +97,32 @@ def overlaps(first: np.ndarray, second: np.ndarray) -> Overlaps:
     return Overlaps(places, others, shared, in_second)
 
 
+# How byte-level vocabularies cut texts before they merge bytes.
+_BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def byte_level(path: str) -> tuple[tiktoken.Encoding, list[bytes]]:
+    """A byte-level vocabulary file as an encoding, and the bytes of every id.
+
+    Its merges are numbered in the order in which they apply, so ids serve as ranks. Strings of
+    control tokens are ordinary text to the encoding.
+    """
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in shown]
+    byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    merged = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in model["merges"]]
+    numbers = [model["vocab"][m] for m in merged]
+    if numbers != sorted(numbers):
+        raise ValueError(f"the merges of {path} are not numbered in their order")
+    ranks = {bytes(byte[c] for c in entry): model["vocab"][entry] for entry in [*byte, *merged]}
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, i in ranks.items():
+        tokens[i] = token
+    return tiktoken.Encoding(path, pat_str=_BYTE_LEVEL, mergeable_ranks=ranks, special_tokens={}), tokens
+
+
 class TokenizerPair:
     """Tokenises texts with a byte-level vocabulary (first) and a SentencePiece model (second).
 
@@ -100,19 +130,11 @@ class TokenizerPair:
     """
 
     def __init__(self, byte_path: str, piece_path: str):
-        from tokenizers import Tokenizer
-
-        self._bytes = Tokenizer.from_file(byte_path)
-        self._bytes.encode_special_tokens = True  # their strings in a text are ordinary text
-        self._pieces = PieceEncoder(piece_path)
-        if not self._pieces.by_word:
+        self._first, first = byte_level(byte_path)
+        pieces = PieceEncoder(piece_path)
+        if not pieces.by_word:
             raise ValueError(f"{piece_path} joins words, so its texts can't be cut word by word")
-        model = self._pieces.model
-        shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        hidden = [b for b in range(256) if b not in shown]
-        byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-        entries = [self._bytes.id_to_token(i) or "" for i in range(self._bytes.get_vocab_size())]
-        first = [bytes(byte[c] for c in e) if all(c in byte for c in e) else e.encode() for e in entries]
+        self._second = model = pieces.model
         second = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(SPACE, " ").encode()
                   for i, p in enumerate(map(model.id_to_piece, range(model.get_piece_size())))]
         self.tokens = first, second
@@ -120,33 +142,34 @@ class TokenizerPair:
         self._known: dict[str, tuple[bytes, bytes] | None] = {}
         self._last_space = model.encode("a ")[len(model.encode("a")) :]
 
-    def _word(self, word: str) -> tuple[bytes, bytes] | None:
-        """Packed ids of a word, which begins with a space; None if a side does not give its bytes."""
-        first = self._bytes.encode(word, add_special_tokens=False).ids
-        second = self._pieces.encode(word[1:])[0].tolist() if len(word) > 1 else self._last_space
-        data = word.encode()
-        if any(b"".join([tokens[i] for i in ids]) != data for tokens, ids in zip(self.tokens, (first, second))):
-            return None
-        return np.array(first, "<u4").tobytes(), np.array(second, "<u4").tobytes()
-
-    def encode(self, text: str | None) -> tuple[bytes, bytes]:
-        """Packed ids of a text with a space before it; none where a side does not give its bytes."""
-        if not text:
-            return b"", b""
-        found = []
-        for word in _WORD.findall(" " + text):
-            try:
-                known = self._known[word]
-            except KeyError:
-                known = self._word(word)
-                if len(word) <= WORD_LENGTH:
-                    if len(self._known) >= KNOWN_WORDS:
-                        self._known.clear()
-                    self._known[word] = known
-            if known is None:
-                return b"", b""
-            found.append(known)
-        return b"".join([k[0] for k in found]), b"".join([k[1] for k in found])
+    def _learn(self, words: list[str]) -> None:
+        """Remember the packed ids of words that begin with a space.
+
+        A word whose bytes one side does not give back has none.
+        """
+        seconds = self._second.encode([w[1:] for w in words], num_threads=1)
+        for word, second in zip(words, seconds):
+            first = self._first.encode_ordinary(word)
+            if len(word) == 1:
+                second = self._last_space
+            data = word.encode()
+            same = all(b"".join([tokens[i] for i in ids]) == data for tokens, ids in zip(self.tokens, (first, second)))
+            self._known[word] = (array("I", first).tobytes(), array("I", second).tobytes()) if same else None
+
+    def encode(self, texts: list[str | None]) -> Iterator[tuple[bytes, bytes]]:
+        """Packed ids of each text with a space before it; none where a side does not give its bytes."""
+        words = [_WORD.findall(" " + text) if text else [] for text in texts]
+        known = self._known
+        new = list({w for own in words for w in own if w not in known})
+        self._learn(new)
+        for own in words:
+            found = [known[w] for w in own]
+            yield (b"", b"") if None in found else (b"".join([k[0] for k in found]), b"".join([k[1] for k in found]))
+        for word in new:
+            if len(word) > WORD_LENGTH:
+                del known[word]
+        if len(known) > KNOWN_WORDS:
+            known.clear()
 
 
 @functools.cache
@@ -177,38 +200,52 @@ class Aligned:
         return np.concatenate(([0], np.cumsum(self.found.first_shared)))[self.first_bounds]
 
 
-def align(pair: TokenizerPair, texts: list[str | None]) -> Aligned:
-    """Tokenise texts and find the overlaps of all of them at once."""
-    packed = [pair.encode(t) for t in texts]
+Widths = tuple[np.ndarray, np.ndarray]  # bytes of every id, for either side
+
+
+def align(widths: Widths, tokens: pa.RecordBatch) -> Aligned:
+    """Find the overlaps of several texts at once, from their packed ids."""
     ids, bounds, ends = [], [], []
-    for side in (0, 1):
-        ids.append(np.frombuffer(b"".join([p[side] for p in packed]), "<u4"))
-        bounds.append(np.concatenate(([0], np.cumsum([len(p[side]) // 4 for p in packed]))))
-        ends.append(np.cumsum(pair.widths[side][ids[side]]))
+    for side, name in enumerate(("first", "second")):
+        column = tokens.column(name).to_pylist()
+        ids.append(np.frombuffer(b"".join(column), "<u4"))
+        bounds.append(np.concatenate(([0], np.cumsum([len(p) // 4 for p in column], dtype=np.int64))))
+        ends.append(np.cumsum(widths[side][ids[side]]))
     return Aligned(*ids, *bounds, overlaps(*ends))
 
 
-def _runs(texts: pa.Array) -> Iterator[tuple[int, list[str | None]]]:
-    """Consecutive texts of about ``RUN_LETTERS`` letters, with the place of the first."""
-    start, size, run = 0, 0, []
-    for i, value in enumerate(texts):
-        run.append(value.as_py())
-        size += len(run[-1] or "")
-        if size > RUN_LETTERS:
-            yield start, run
-            start, size, run = i + 1, 0, []
-    if run:
-        yield start, run
+def _runs(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows whose values in ``column`` have about ``limit`` bytes together."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    before = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
+    starts = [*np.flatnonzero(np.diff(before, prepend=-1)), len(sizes)]
+    for a, b in zip(starts[:-1], starts[1:]):
+        yield batch.slice(a, b - a)
 
 
-def count_pairs(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
+def tokenize(docs: DataFrame, byte_path: str, piece_path: str) -> tuple[DataFrame, Widths]:
+    """Write the ids of whole texts to a table: doc_id, first and second, packed in 32 bits each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = tokenizers(byte_path, piece_path)
+        for batch in batches:
+            for part in _runs(batch, "text", RUN_BYTES):
+                first, second = zip(*own.encode(part.column("text").to_pylist()))
+                yield pa.record_batch({"doc_id": part.column("doc_id"), "first": pa.array(first, pa.binary()),
+                                       "second": pa.array(second, pa.binary())})
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        run, "doc_id long, first binary, second binary")
+    return stored(rows, "tokens"), tokenizers(byte_path, piece_path).widths
+
+
+def count_pairs(tokens: DataFrame, widths: Widths) -> DataFrame:
     """How many overlaps in the whole corpus have the same two ids: pair and n.
 
     ``pair`` holds the first id in its upper 32 bits and the second id in its lower ones.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = tokenizers(byte_path, piece_path)
         pairs, counts = np.empty(0, np.int64), np.empty(0, np.int64)
         waiting: list[tuple[np.ndarray, np.ndarray]] = []
 
@@ -221,8 +258,8 @@ def count_pairs(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
             return keys[starts], np.add.reduceat(n, starts) if len(keys) else n
 
         for batch in batches:
-            for _, texts in _runs(batch.column(0)):
-                waiting.append(np.unique(align(own, texts).pairs(), return_counts=True))
+            for part in _runs(batch, "first", 2 * RUN_BYTES):
+                waiting.append(np.unique(align(widths, part).pairs(), return_counts=True))
                 if sum(len(w[0]) for w in waiting) > max(HELD_PAIRS // 4, len(pairs)):
                     pairs, counts = add_up()
                 if len(pairs) > HELD_PAIRS:
@@ -231,7 +268,7 @@ def count_pairs(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
         pairs, counts = add_up()
         yield pa.record_batch({"pair": pairs, "n": counts})
 
-    return docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return tokens.select("first", "second").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
 def rate_pairs(counts: DataFrame) -> DataFrame:
@@ -292,22 +329,22 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str, common_pai
     The counts of the ``common_pairs`` most frequent pairs are sent to all tasks. Links of rarer pairs,
     which are few for each pair, are joined with their counts.
     """
-    rated = stored(rate_pairs(stored(count_pairs(docs, byte_path, piece_path), "pair_counts")), "rated_pairs")
+    tokens, widths = tokenize(docs, byte_path, piece_path)
+    rated = stored(rate_pairs(stored(count_pairs(tokens, widths), "pair_counts")), "rated_pairs")
     least, *table = _common(rated, common_pairs)
     shared = docs.sparkSession.sparkContext.broadcast(table)
     numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = tokenizers(byte_path, piece_path)
-        writer = _Writer(max(map(len, own.widths)))
+        writer = _Writer(max(map(len, widths)))
         pairs, counts, best = shared.value
 
         def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
             return np.diff(np.concatenate(([0], np.cumsum(values, dtype=np.int64)))[bounds])
 
         for batch in batches:
-            for start, texts in _runs(batch.column(1)):
-                done = align(own, texts)
+            for part in _runs(batch, "first", 2 * RUN_BYTES):
+                done = align(widths, part)
                 keys, bounds = done.pairs(), done.pair_bounds()
                 distinct, inverse = np.unique(keys, return_inverse=True)
                 place = np.minimum(np.searchsorted(pairs, distinct), max(len(pairs) - 1, 0))
@@ -320,7 +357,7 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str, common_pai
                 columns = [np.diff(done.first_bounds), np.diff(done.second_bounds), np.diff(done.groups()),
                            np.diff(bounds), sums(top[inverse], bounds), sums(n[inverse], bounds)]
                 yield pa.record_batch({
-                    "doc_id": batch.column(0).slice(start, len(texts)),
+                    "doc_id": part.column("doc_id"),
                     **{name: pa.array(c, pa.int64()) for name, c in zip(numbers, columns)},
                     "groups_sha256": pa.array(digests, pa.string()),
                     "rare": pa.ListArray.from_arrays(pa.array(rare_bounds, pa.int32()), pa.array(keys[rare], pa.int64())),
@@ -328,7 +365,7 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str, common_pai
 
     schema = ", ".join(["doc_id long", *(f"{n} long" for n in numbers), "groups_sha256 string", "rare array<long>"])
     rows = stored(
-        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+        tokens.mapInArrow(run, schema)
         .withColumn("_row", F.monotonically_increasing_id()), "aligned")
     few = rated.where(F.floor(F.log2("n")) < least)
     added = (

@@ -167,7 +167,7 @@ def _plain_alignment(texts, folder):
 
 @pytest.mark.parametrize("common", [1 << 20, 60, 0])
 def test_alignment_equals_comparing_all_tokens(spark, folder, odd_texts, monkeypatch, common):
-    monkeypatch.setattr(token_alignment, "RUN_LETTERS", 900)
+    monkeypatch.setattr(token_alignment, "RUN_BYTES", 900)
     texts = [*TEXTS, *odd_texts[:30], odd_texts[-3], odd_texts[-2]]
     paths = [os.path.join(folder, n) for n in (token_alignment.BYTE_VOCABULARY, token_alignment.PIECE_VOCABULARY)]
     found = token_alignment.align_documents(frame(spark, texts).repartition(3), *paths, common_pairs=common)
