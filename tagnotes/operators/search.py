@@ -45,10 +45,13 @@ def active_search_view(store: Store) -> DataFrame:
     return search_view(store).where("is_active").orderBy(F.desc("created_at"), F.asc("id"))
 
 
+SQL_VIEWS = ("v_kb_search", "v_active_kb_search")
+
+
 def register_views(store: Store) -> None:
-    """Make both views available to ``spark.sql`` as ``v_kb_search`` and ``v_active_kb_search``."""
-    search_view(store).createOrReplaceTempView("v_kb_search")
-    active_search_view(store).createOrReplaceTempView("v_active_kb_search")
+    """Make both views available to ``spark.sql`` under the names in ``SQL_VIEWS``."""
+    for name, view in zip(SQL_VIEWS, (search_view(store), active_search_view(store))):
+        view.createOrReplaceTempView(name)
 
 
 def contains_all(tags: Column, wanted: list[str | None]) -> Column:
@@ -274,6 +277,29 @@ def searches_without_hits(searches: DataFrame, view: DataFrame, tags: DataFrame)
     )
 
 
+def client_report(searches: DataFrame, clients: DataFrame, view: DataFrame, tags: DataFrame) -> DataFrame:
+    """Per client: searches, searches without hits, the latest search and the most wanted unknown term.
+
+    ``clients`` names the client of a search_id. Searches without one belong to the null client. A
+    search counts a term once; of equally wanted unknown terms the first in code point order is named.
+    """
+    owned = searches.join(clients.select("search_id", "client"), "search_id", "left")
+    hits = search_hit_counts(searches, view).select("search_id", "hits")
+    totals = owned.join(hits, "search_id").groupBy("client").agg(
+        F.count(F.lit(1)).alias("searches"),
+        F.count_if(F.col("hits") == 0).alias("without_hits"),
+        F.max("asked_at").alias("last_asked_at"),
+    )
+    unknown = (
+        owned.select("client", F.explode(F.array_distinct(F.filter("wanted", lambda t: t.isNotNull()))).alias("term"))
+        .groupBy("client", "term").agg(F.count(F.lit(1)).alias("n"))
+        .join(tags, F.col("term") == F.col("name"), "left_anti")
+        .groupBy(F.col("client").alias("_client"))
+        .agg(F.min(F.struct((-F.col("n")).alias("n"), "term"))["term"].alias("unknown_term"))
+    )
+    return totals.join(unknown, F.col("client").eqNullSafe(F.col("_client")), "left").drop("_client")
+
+
 def top_per_group(df: DataFrame, group: str, order: list[Column], k: int) -> DataFrame:
     """The first ``k`` rows per group in ``order``, with ``rank`` 1..k.
 

@@ -31,6 +31,10 @@ from tagnotes.session import configure
 
 REQUIRED_KEYS = ["echoToken", "summary", "tags", "resources"]
 HEADER_REASONS = ["invalid_json", "not_object", "missing_field", "tags_not_array", "resources_not_array"]
+REASONS = [
+    *HEADER_REASONS, "tag_not_string", "nul_character", "invalid_token", "invalid_summary", "invalid_resource",
+    "invalid_is_active", "tag_too_long", "duplicate_tag",
+]
 MAX_TOKEN_CHARS = 64
 MAX_TAG_CHARS = 128
 

@@ -8,8 +8,10 @@ complete table that a restart reuses instead of recomputing.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +28,16 @@ from tagnotes.operators.merge import (
 from tagnotes.operators.validate import accepted, judge_blocks, reject_report
 from tagnotes.sources.files import decode_documents, excluded_filter, filter_files, selected_files
 from tagnotes.sources.store import (
+    TABLES,
     Store,
-    filesystem,
+    assemble_version,
     conform,
+    conform_table,
+    filesystem,
     is_complete,
     path_exists,
     publish,
     read_store,
-    write_store,
 )
 from tagnotes.sources.tables import LoadSettings
 
@@ -105,49 +109,71 @@ def _attempts(spark: SparkSession, path: str) -> list[str]:
     return sorted(f"{path}/{st.getPath().getName()}" for st in fs.listStatus(root) if st.isDirectory())
 
 
-def _write_once(df_factory, path: str, spark: SparkSession) -> DataFrame:
+def committed(spark: SparkSession, path: str) -> str | None:
+    """The attempt folder that holds the committed copy of a table, or None."""
+    return next((a for a in _attempts(spark, path) if path_exists(spark, f"{a}/_SUCCESS")), None)
+
+
+def write_once(df_factory, path: str, spark: SparkSession) -> DataFrame:
     """Return the committed copy of a table under ``path``, writing one only if none exists.
 
     Each try writes into its own new attempt folder; Spark's ``_SUCCESS`` marker commits it. An
     interrupted try leaves an uncommitted folder that is ignored, never deleted or reused.
     """
-    for attempt in _attempts(spark, path):
-        if path_exists(spark, f"{attempt}/_SUCCESS"):
-            return spark.read.parquet(attempt)
-    target = f"{path}/{_attempt_name()}"
+    done = committed(spark, path)
+    if done:
+        return spark.read.parquet(done)
+    target = f"{path}/{attempt_name()}"
     df_factory().write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
-def _attempt_name() -> str:
+def attempt_name() -> str:
+    """A new folder name; such names sort by age."""
     return f"attempt-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def run_load(store: Store, files: DataFrame, settings: LoadSettings, run_folder: str,
-             publish_version: bool = True) -> LoadResult:
+             publish_version: bool = True, store_root: str | None = None,
+             before_publishing: Callable[[DataFrame], object] | None = None) -> LoadResult:
     """Run a load into ``run_folder`` and return its written outputs.
 
-    Layout: ``blocks`` (judged blocks), ``store`` (the new store version), ``rejects``,
+    Layout: ``blocks`` (judged blocks), ``records``, ``tags``, ``record_tags``, ``rejects``,
     ``changes`` and ``stats``, each in committed attempt folders. A step whose table is already
-    committed is not redone, so calling this again after an interruption finishes the load; with
-    the same ``run_ts`` it gives the same tables (ids are a function of the data). The new store
-    version becomes visible (``_PUBLISHED``) only after all three of its tables are complete, so
-    until then readers keep reading the previous version.
+    committed is neither redone nor planned again, so calling this again after an interruption
+    finishes the load; with the same ``run_ts`` it gives the same tables (ids are a function of the
+    data). Links are built from the written records and tags.
+
+    The three tables form a new store version below ``store_root`` (by default ``store`` in the run
+    folder). It becomes visible (``_PUBLISHED``) last, so until then readers keep reading the
+    previous version. ``before_publishing`` gets the judged blocks and may write more next to it.
     """
     spark = files.sparkSession
-    judged = _write_once(lambda: judged_blocks(files, settings), f"{run_folder}/blocks", spark)
-    result = plan_load(store, files, settings, judged)
-    version = next(
-        (a for a in _attempts(spark, f"{run_folder}/store") if is_complete(spark, a)), None
-    )
+
+    def once(name: str, make) -> DataFrame:
+        return write_once(make, f"{run_folder}/{name}", spark)
+
+    judged = once("blocks", lambda: judged_blocks(files, settings))
+    acc = accepted(judged)
+    records = once("records", lambda: conform_table(merge_records(
+        store.records, acc, settings.run_ts(), settings.keep_active_when_omitted), "records"))
+    tags = once("tags", lambda: conform_table(merge_tags(store.tags, acc), "tags"))
+    once("record_tags", lambda: conform_table(
+        replace_links(store.record_tags, records, touched_tokens(acc), tags), "record_tags"))
+    rejects = once("rejects", lambda: reject_report(judged))
+    changes = once("changes", lambda: classify_changes(acc, store.records))
+    stats = once("stats", lambda: run_stats(files, settings, judged))
+
+    root = store_root or f"{run_folder}/store"
+    places = {name: committed(spark, f"{run_folder}/{name}") for name in TABLES}
+    # Each version carries the run it came from, so a restart finds the one it made.
+    made = f"-{hashlib.sha256(places['record_tags'].encode()).hexdigest()[:16]}"
+    version = next((v for v in _attempts(spark, root) if v.endswith(made) and is_complete(spark, v)), None)
     if version is None:
-        version = f"{run_folder}/store/{_attempt_name()}"
-        new_store = write_store(result.store, version)
-    else:
-        new_store = read_store(spark, version)
-    rejects = _write_once(lambda: result.rejects, f"{run_folder}/rejects", spark)
-    changes = _write_once(lambda: result.changes, f"{run_folder}/changes", spark)
-    stats = _write_once(lambda: result.stats, f"{run_folder}/stats", spark)
+        version = f"{root}/{attempt_name()}{made}"
+        assemble_version(spark, version, places)
+    if before_publishing:
+        before_publishing(judged)
     if publish_version and not path_exists(spark, f"{version}/_PUBLISHED"):
         publish(spark, version)
-    return LoadResult(new_store, judged, changes, rejects, stats)
+    return LoadResult(read_store(spark, version), judged, changes, rejects, stats)

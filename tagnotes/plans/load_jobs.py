@@ -19,12 +19,12 @@ from tagnotes.operators.merge import (
     touched_tokens,
 )
 from tagnotes.operators.validate import accepted
-from tagnotes.plans.load import judged_blocks, plan_load, run_load, run_stats
+from tagnotes.plans.load import judged_blocks, plan_load, run_load, run_stats, write_once
 from tagnotes.schemas import RECORD_COLUMNS
 from tagnotes.session import fresh_folder
 from tagnotes.sources import tables
 from tagnotes.sources.files import filter_files
-from tagnotes.sources.store import Store, empty_store, write_table
+from tagnotes.sources.store import Store, conform_table, empty_store, write_table
 from tagnotes.sources.tables import LoadSettings
 
 FIRST_RUN = 1
@@ -99,18 +99,18 @@ def replay_load_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
-    """A load that is stopped after its first step and started again in the same run folder.
+    """A load that is stopped after its records are written and started again in the same run folder.
 
-    The restart reuses the committed judged blocks, writes the rest once and publishes the new
-    store version only when it is complete; the result equals an uninterrupted load.
+    The restart reuses every committed table, writes the rest once and publishes the new store
+    version only when it is complete; the result equals an uninterrupted load.
     """
     settings = tables.load_run(spark, folder, FIRST_RUN)
-    files = tables.note_files(spark, folder)
-    run_folder = fresh_folder(spark, "resumable")
-    # First attempt: only the judged blocks get committed before the stop.
-    judged_blocks(files, settings).write.parquet(f"{run_folder}/blocks/attempt-0")
-    result = run_load(stored(spark, folder), files, settings, run_folder)
-    return _records(result.store.records)
+    files, store, run_folder = tables.note_files(spark, folder), stored(spark, folder), fresh_folder(spark, "resumable")
+    judged = write_once(lambda: judged_blocks(files, settings), f"{run_folder}/blocks", spark)
+    write_once(lambda: conform_table(merge_records(store.records, accepted(judged), settings.run_ts(),
+                                                   settings.keep_active_when_omitted), "records"),
+               f"{run_folder}/records", spark)
+    return _records(run_load(store, files, settings, run_folder).store.records)
 
 
 def _accepted_run1(spark: SparkSession, folder: str):

@@ -14,7 +14,9 @@ from tagnotes.operators import analytics as A
 from tagnotes.operators import maintenance as M
 from tagnotes.operators import search as S
 from tagnotes.operators import similarity as SIM
+from tagnotes.operators import text_search as TS
 from tagnotes.plans.load_jobs import stored
+from tagnotes.schemas import VIEW_COLUMNS
 from tagnotes.session import fresh_folder
 from tagnotes.sources import jdbc, tables
 from tagnotes.sources.store import filesystem, write_store, write_table
@@ -53,6 +55,26 @@ def batch_tag_search(spark: SparkSession, folder: str) -> DataFrame:
     return S.answer_searches(tables.tag_searches(spark, folder), view)
 
 
+def search_note_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten records whose text answers each logged search best."""
+    index = TS.build_word_index(tables.records(spark, folder), fresh_folder(spark, "word-index"))
+    return TS.rank_records(tables.tag_searches(spark, folder), index)
+
+
+def client_sql_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Both search views, registered under their SQL names and read through SQL."""
+    S.register_views(stored(spark, folder))
+    columns = ", ".join(VIEW_COLUMNS)
+    return spark.sql(" UNION ALL ".join(f"SELECT '{v}' AS view_name, {columns} FROM {v}" for v in S.SQL_VIEWS))
+
+
+def client_search_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per client: its searches, those without hits, the latest one and its most wanted unknown tag."""
+    store = stored(spark, folder)
+    clients = tables.read_table(spark, folder, "search_clients")
+    return S.client_report(tables.tag_searches(spark, folder), clients, S.search_view(store), store.tags)
+
+
 def search_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many records each logged search finds, zero included."""
     view = S.search_view(stored(spark, folder))
