@@ -41,6 +41,7 @@ def token_history(accepted: DataFrame, order: tuple[str, ...] = DEFAULT_ORDER,
     seq = _seq(order)
     aggs = [
         F.max_by(F.struct(*[F.col(c) for c in PAYLOAD]), seq).alias("latest"),
+        F.max(seq).alias("last_seq"),
         F.min(seq).alias("first_seq"),
         F.max(F.when(F.col("resource_date").isNotNull(),
                      F.struct(seq.alias("seq"), F.col("resource_date").alias("day")))).alias("last_dated"),
@@ -52,6 +53,18 @@ def token_history(accepted: DataFrame, order: tuple[str, ...] = DEFAULT_ORDER,
     return accepted.groupBy("echo_token").agg(*aggs)
 
 
+def join_histories(histories: DataFrame) -> DataFrame:
+    """One history per token from those of several sets of versions, whatever order they came in.
+
+    Every part of a history is a greatest or least value, so this equals the history of all versions
+    together, and no version is read again.
+    """
+    return histories.groupBy("echo_token").agg(
+        F.max_by("latest", "last_seq").alias("latest"), F.max("last_seq").alias("last_seq"),
+        F.min_by("insert_ts", "first_seq").alias("insert_ts"), F.min("first_seq").alias("first_seq"),
+        F.max("last_dated").alias("last_dated"), F.max("last_flag").alias("last_flag"))
+
+
 def classify_changes(accepted: DataFrame, records: DataFrame,
                      order: tuple[str, ...] = DEFAULT_ORDER) -> DataFrame:
     """Label each accepted version ``insert``, ``update`` or ``update_redated``.
@@ -93,6 +106,13 @@ def merge_records(records: DataFrame, accepted: DataFrame, run_ts: Column,
     are available there (time and path of the inserting version) for loads made of many files.
     """
     hist = token_history(accepted, order, insert_ts)
+    return apply_history(records, hist, run_ts, keep_active_when_omitted, order, insert_ts, id_order)
+
+
+def apply_history(records: DataFrame, hist: DataFrame, run_ts: Column, keep_active_when_omitted: bool = False,
+                  order: tuple[str, ...] = DEFAULT_ORDER, insert_ts: str | None = None,
+                  id_order: tuple[str, ...] = ("echo_token",)) -> DataFrame:
+    """As ``merge_records``, for versions that are already summed up per token."""
     latest = F.col("latest")
 
     def active(stored_flag: Column) -> Column:
@@ -137,11 +157,18 @@ def merge_tags(tags: DataFrame, accepted: DataFrame,
     New ids follow the greatest stored id in ``name_order`` (code point order of the name by
     default; ``_first`` holds the load position where a name first appears).
     """
-    seq = _seq(order)
-    names = accepted.select(seq.alias("_seq"), F.explode("tags").alias("name")).groupBy("name").agg(
-        F.min("_seq").alias("_first")
-    )
-    fresh = names.join(tags.select("name"), "name", "left_anti")
+    return add_tags(tags, first_uses(accepted, order), name_order)
+
+
+def first_uses(accepted: DataFrame, order: tuple[str, ...] = DEFAULT_ORDER) -> DataFrame:
+    """Every tag name of the versions, with the load position where it first appears."""
+    return accepted.select(_seq(order).alias("_seq"), F.explode("tags").alias("name")).groupBy("name").agg(
+        F.min("_seq").alias("_first"))
+
+
+def add_tags(tags: DataFrame, uses: DataFrame, name_order: tuple[str, ...] = ("name",)) -> DataFrame:
+    """As ``merge_tags``, for names that are already listed once each."""
+    fresh = uses.join(tags.select("name"), "name", "left_anti")
     numbered = number_after_max(rank_rows(fresh, list(name_order), "_rank"), tags).select("id", "name")
     return tags.select("id", "name").unionByName(numbered)
 

@@ -26,7 +26,15 @@ from tagnotes.operators.merge import (
     touched_tokens,
 )
 from tagnotes.operators.validate import accepted, judge_blocks, reject_report
-from tagnotes.sources.files import decode_documents, excluded_filter, filter_files, selected_files
+from tagnotes.sources.files import (
+    decode_documents,
+    excluded_filter,
+    filter_files,
+    list_tree,
+    selected_files,
+    skipped_files,
+    with_content,
+)
 from tagnotes.sources.store import (
     TABLES,
     Store,
@@ -109,6 +117,26 @@ def _attempts(spark: SparkSession, path: str) -> list[str]:
     return sorted(f"{path}/{st.getPath().getName()}" for st in fs.listStatus(root) if st.isDirectory())
 
 
+def load_folder(store: Store, root: str, settings: LoadSettings, run_folder: str) -> tuple[LoadResult, DataFrame]:
+    """Load a folder of note files, and tell what became of every file in it.
+
+    Only files that the settings select are opened. The second result has a row for each file below the
+    root: path, length, outcome (``read`` or why it was skipped), and its blocks found and stored.
+    """
+    spark = store.records.sparkSession
+    listing = list_tree(spark, root)
+    result = run_load(store, with_content(filter_files(listing, settings), root), settings, run_folder, listing=listing)
+    blocks = result.judged.groupBy("path").agg(
+        F.count(F.lit(1)).alias("found"), F.count_if(F.col("reject_reason").isNull()).alias("stored"))
+    log = (
+        listing.select("path", "length").join(skipped_files(listing, settings).select("path", "reason"), "path", "left")
+        .join(blocks, "path", "left")
+        .select("path", "length", F.coalesce("reason", F.lit("read")).alias("outcome"),
+                *[F.coalesce(c, F.lit(0)).cast("int").alias(c) for c in ("found", "stored")])
+    )
+    return result, log
+
+
 def committed(spark: SparkSession, path: str) -> str | None:
     """The attempt folder that holds the committed copy of a table, or None."""
     return next((a for a in _attempts(spark, path) if path_exists(spark, f"{a}/_SUCCESS")), None)
@@ -135,7 +163,8 @@ def attempt_name() -> str:
 
 def run_load(store: Store, files: DataFrame, settings: LoadSettings, run_folder: str,
              publish_version: bool = True, store_root: str | None = None,
-             before_publishing: Callable[[DataFrame], object] | None = None) -> LoadResult:
+             before_publishing: Callable[[DataFrame], object] | None = None,
+             listing: DataFrame | None = None) -> LoadResult:
     """Run a load into ``run_folder`` and return its written outputs.
 
     Layout: ``blocks`` (judged blocks), ``records``, ``tags``, ``record_tags``, ``rejects``,
@@ -147,6 +176,7 @@ def run_load(store: Store, files: DataFrame, settings: LoadSettings, run_folder:
     The three tables form a new store version below ``store_root`` (by default ``store`` in the run
     folder). It becomes visible (``_PUBLISHED``) last, so until then readers keep reading the
     previous version. ``before_publishing`` gets the judged blocks and may write more next to it.
+    ``listing`` has the files to count where ``files`` has only those that are worth reading.
     """
     spark = files.sparkSession
 
@@ -162,7 +192,7 @@ def run_load(store: Store, files: DataFrame, settings: LoadSettings, run_folder:
         replace_links(store.record_tags, records, touched_tokens(acc), tags), "record_tags"))
     rejects = once("rejects", lambda: reject_report(judged))
     changes = once("changes", lambda: classify_changes(acc, store.records))
-    stats = once("stats", lambda: run_stats(files, settings, judged))
+    stats = once("stats", lambda: run_stats(files if listing is None else listing, settings, judged))
 
     root = store_root or f"{run_folder}/store"
     places = {name: committed(spark, f"{run_folder}/{name}") for name in TABLES}

@@ -15,11 +15,14 @@ from tagnotes.operators import maintenance as M
 from tagnotes.operators import search as S
 from tagnotes.operators import similarity as SIM
 from tagnotes.operators import text_search as TS
+from tagnotes.plans.load import load_folder
 from tagnotes.plans.load_jobs import stored
 from tagnotes.schemas import VIEW_COLUMNS
 from tagnotes.session import fresh_folder
-from tagnotes.sources import jdbc, tables
-from tagnotes.sources.store import filesystem, write_store, write_table
+from tagnotes.sources import jdbc, postgres, tables
+from tagnotes.sources.notes_writer import write_notes
+from tagnotes.sources.store import empty_store, filesystem, write_store, write_table
+from tagnotes.sources.tables import LoadSettings
 
 # Default search terms of the example searches: the busiest tag and one with a non-ASCII letter.
 EXAMPLE_SEARCH = ["inbox", "café"]
@@ -55,6 +58,22 @@ def batch_tag_search(spark: SparkSession, folder: str) -> DataFrame:
     return S.answer_searches(tables.tag_searches(spark, folder), view)
 
 
+def postgres_load_bundle(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a bundle that loads the stored tables into PostgreSQL."""
+    out = fresh_folder(spark, "postgres")
+    postgres.write_bundle(stored(spark, folder), out)
+    return postgres.read_lines(spark, out)
+
+
+def write_store_as_notes(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored records after writing them as note files and loading those into an empty store."""
+    out = fresh_folder(spark, "restored")
+    write_notes(tables.records(spark, folder), out)
+    settings = LoadSettings(run_id=0, run_ts_micros=0, extensions="txt")
+    result, _ = load_folder(empty_store(spark), f"{out}/notes", settings, f"{out}/load")
+    return result.store.records.drop("id", "created_at")
+
+
 def search_note_text(spark: SparkSession, folder: str) -> DataFrame:
     """The ten records whose text answers each logged search best."""
     index = TS.build_word_index(tables.records(spark, folder), fresh_folder(spark, "word-index"))

@@ -1,13 +1,14 @@
 """File listing, selection and decoding.
 
 A vault is a folder tree of note files. It reaches the jobs either as a real folder read with
-Spark's ``binaryFile`` source, or as a table with the same columns (``path``, ``modification_time``,
+``scan_directory``, or as a table with the same columns (``path``, ``modification_time``,
 ``length``, ``content``). Paths are relative to the vault root.
 """
 
 from __future__ import annotations
 
 import re
+import warnings
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,38 +17,81 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagnotes.functions import text as T
-from tagnotes.session import configure
-from tagnotes.sources.store import filesystem
+from tagnotes.session import configure, fresh_folder
+from tagnotes.sources.store import path_exists
 from tagnotes.sources.tables import LoadSettings
 
 
-def _unlisted(spark: SparkSession, root: str, include_hidden: bool) -> list[tuple]:
-    """Path, time and size of the files that Spark's listing leaves out: empty and hidden ones."""
-    fs, base = filesystem(spark, root)
-    found, files = [], fs.listFiles(base, True)
-    start = len(fs.makeQualified(base).toUri().getPath().rstrip("/")) + 1
-    while files.hasNext():
-        status = files.next()
-        path, size = status.getPath(), status.getLen()
-        hidden = any(c[:1] in "_." for c in path.toUri().getPath()[start:].split("/"))
-        if (include_hidden and hidden) or (size == 0 and not hidden):
-            found.append((path.toString(), status.getModificationTime(), size))
-    return found
-
-
-def _read_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the content of each file, which Spark's own reader would skip for its name."""
-    for batch in batches:
-        content = []
-        for path, size in zip(batch.column("path").to_pylist(), batch.column("length").to_pylist()):
-            if size:
-                address = re.sub("^file:/+", "/", path)
-                source, name = pa.fs.FileSystem.from_uri(address)
-                with source.open_input_stream(name) as stream:
+LISTING = "path string, modification_time timestamp, length long"
+READ_BYTES = 128 << 20  # bytes of files that one task reads, about
+BATCH_BYTES = 8 << 20  # bytes of files that a task passes on together, about
+
+
+def _open_root(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system of a root folder and the folder's path in it.
+
+    Only a root with a scheme is read as an address, where ``%`` and ``#`` have a meaning.
+    """
+    local = re.match("file:(?://)?(?=/)", root)
+    if local or not re.match("[A-Za-z][A-Za-z0-9+.-]*:/", root):
+        return pyarrow.fs.LocalFileSystem(), root[local.end() :] if local else root
+    return pyarrow.fs.FileSystem.from_uri(root)
+
+
+def list_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Path below the root, time and size of every regular file, hidden and empty ones included.
+
+    Tasks list the folders, one level of the tree after the other, so neither the driver nor a single
+    task ever holds the whole listing. A missing root gives an empty table and a warning.
+    """
+    configure(spark)
+    root = root.rstrip("/")
+    if not path_exists(spark, root):
+        warnings.warn(f"there is no folder {root}; nothing is read", stacklevel=2)
+        return spark.createDataFrame([], LISTING)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source, top = _open_root(root)
+        for batch in batches:
+            for folder in batch.column(0).to_pylist():
+                inside = source.get_file_info(pyarrow.fs.FileSelector(f"{top}/{folder}".rstrip("/")))
+                inside = [i for i in inside if i.type in (pyarrow.fs.FileType.File, pyarrow.fs.FileType.Directory)]
+                yield pa.record_batch({
+                    "path": pa.array([f"{folder}/{i.base_name}".lstrip("/") for i in inside], pa.string()),
+                    "modification_time": pa.array([i.mtime_ns // 1000 for i in inside], pa.timestamp("us", "UTC")),
+                    "length": pa.array([i.size if i.is_file else None for i in inside], pa.int64()),
+                })
+
+    out, tasks = fresh_folder(spark, "listing"), spark.sparkContext.defaultParallelism
+    level, depth = spark.createDataFrame([("",)], "path string"), 0
+    while level.limit(1).count():
+        level.repartition(tasks).mapInArrow(list_folders, LISTING).write.parquet(f"{out}/depth={depth:04d}")
+        level = spark.read.schema(LISTING).parquet(f"{out}/depth={depth:04d}").where(F.col("length").isNull()).select("path")
+        depth += 1
+    found = spark.read.schema(LISTING).parquet(*(f"{out}/depth={d:04d}" for d in range(depth)))
+    return found.where(F.col("length").isNotNull())
+
+
+def with_content(listing: DataFrame, root: str) -> DataFrame:
+    """Add the bytes of listed files, read by tasks that get about equally much."""
+    root = root.rstrip("/")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source, top = _open_root(root)
+        for batch in batches:
+            start, size, content = 0, 0, []
+            for i, path in enumerate(batch.column(0).to_pylist()):
+                with source.open_input_stream(f"{top}/{path}", compression=None) as stream:
                     content.append(stream.read())
-            else:
-                content.append(b"")
-        yield pa.record_batch([*batch.columns, pa.array(content, pa.binary())], names=[*batch.schema.names, "content"])
+                size += len(content[-1])
+                if size > BATCH_BYTES or i == batch.num_rows - 1:
+                    part = batch.slice(start, len(content))
+                    yield pa.record_batch([*part.columns, pa.array(content, pa.binary())], names=[*batch.schema.names, "content"])
+                    start, size, content = i + 1, 0, []
+
+    size = listing.agg(F.sum("length")).first()[0] or 0
+    tasks = max(listing.sparkSession.sparkContext.defaultParallelism, size // READ_BYTES)
+    return listing.select("path", "modification_time", "length").repartition(tasks).mapInArrow(read, f"{LISTING}, content binary")
 
 
 def scan_directory(spark: SparkSession, root: str, include_hidden: bool = False) -> DataFrame:
@@ -56,24 +100,7 @@ def scan_directory(spark: SparkSession, root: str, include_hidden: bool = False)
     Empty files are listed too. Files with a name or folder that starts with ``_`` or ``.`` are
     listed only with ``include_hidden``.
     """
-    configure(spark)
-    base = root.rstrip("/")
-    fs, qualified = filesystem(spark, base)
-    inside = fs.makeQualified(qualified).toUri().getPath().strip("/")
-    listed = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
-        .where(F.col("length") > 0)
-        .select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
-    )
-    more = _unlisted(spark, base, include_hidden)
-    if more:
-        rows = spark.createDataFrame(more, "path string, ms long, length long").select(
-            "path", F.timestamp_millis("ms").alias("modification_time"), "length")
-        listed = listed.unionByName(rows.mapInArrow(
-            _read_bytes, "path string, modification_time timestamp, length long, content binary"))
-    # Scheme and host are not part of a relative path.
-    prefix = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/]*)?/*\Q" + inside + r"\E/"
-    return list_files(listed.withColumn("path", F.regexp_replace("path", prefix, "")), include_hidden)
+    return with_content(list_files(list_tree(spark, root), include_hidden), root)
 
 
 def list_files(files: DataFrame, include_hidden: bool = False) -> DataFrame:
