@@ -25,8 +25,7 @@ from tagnotes.llm.hashing import chunks, mix, shingle_hashes, word_hashes
 from tagnotes.llm.tables import documents, stored
 
 BITS = 128
-RADIUS = 3
-COPY_RADIUS = 24  # holds 95 % of the pairs that share four fifths of their five-word shingles
+RADIUS = 6  # two blocks of a fingerprint that agree then have 32 bits, so few unrelated pairs are compared
 GROUP_BLOCK = 1 << 15  # fingerprints of one group that are compared in one task, per side
 TERM_WORDS = 2
 _SECOND = np.uint64(0xD6E8FEB86659FD93)
@@ -271,4 +270,4 @@ def compare_edits(docs: DataFrame) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents, how an edit moves them, and how many documents lie near."""
     prints = stored(compare_edits(documents(spark, folder)), "fingerprints")
-    return prints.join(count_near(prints.select("fingerprint"), COPY_RADIUS), "fingerprint").select(*prints.columns, "n_near")
+    return prints.join(count_near(prints.select("fingerprint")), "fingerprint").select(*prints.columns, "n_near")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tagnotes.llm.graph import components
 from tagnotes.llm.hashing import mix, shingle_sets
 from tagnotes.llm.membership import Membership
-from tagnotes.llm.tables import documents, stored, with_given_ids, with_row_ids
+from tagnotes.llm.tables import documents, has_repeated_ids, stored, with_given_ids, with_row_ids
 
 FREQUENT = 1024  # documents that hold a shingle of the frequent class in their first ones, more than
 COUNTED = 1.3  # frequencies are counted on this many times the share of shingles a prefix takes
@@ -233,9 +233,24 @@ def link_groups(docs: DataFrame, groups: DataFrame, rule: Rule) -> DataFrame:
 def link(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """Columns doc_id, n_shingles and component_id, the smallest doc_id that links lead to.
 
-    Null and empty texts have no shingles and link with nothing. Doc_ids must be unique; rows with
-    a null doc_id have a null component and link with nothing.
+    Null and empty texts have no shingles and link with nothing. Rows that share a doc_id are documents
+    of their own, and link only by their texts. Rows with a null doc_id have a null component and
+    link with nothing.
     """
+    if not has_repeated_ids(docs):
+        return link_rows(docs, rule)
+    rows = with_row_ids(docs.select("doc_id", "text"))
+    given = rows.select(F.col("doc_id").alias("_row"), F.col("_given_id").cast("long").alias("_given_id"))
+    # Rows without an id have no row number either, and none to look up.
+    members = link_rows(rows, rule)
+    members = members.join(given, F.col("doc_id") == F.col("_row"), "left").select(
+        F.col("_given_id").alias("doc_id"), "n_shingles", "component_id")
+    return members.join(given, F.col("component_id") == F.col("_row"), "left").select(
+        "doc_id", "n_shingles", F.col("_given_id").alias("component_id"))
+
+
+def link_rows(docs: DataFrame, rule: Rule) -> DataFrame:
+    """As ``link``, for documents whose doc_ids are unique."""
     described = stored(describe(docs, rule), "sets")
     key = ["n_shingles", "key_a", "key_b"]
     # Documents with equal sets are one class, which its smallest doc_id stands for.
@@ -260,7 +275,7 @@ def drop_near_copies(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     Rows that share a doc_id are documents of their own, so one of several equal rows stays.
     """
     rows = with_row_ids(docs)
-    copies = link(rows, rule).where(F.col("component_id") != F.col("doc_id")).select("doc_id")
+    copies = link_rows(rows, rule).where(F.col("component_id") != F.col("doc_id")).select("doc_id")
     return with_given_ids(rows.join(copies, "doc_id", "left_anti")).select(*docs.columns)
 
 

@@ -29,7 +29,8 @@ SLOTS = 1 << 15  # trigrams share this many slots
 EVIDENCE_TRIGRAMS = 200  # a long text weighs as much as this many independent trigrams
 LEAN = 5.0  # records that a host or domain needs to count as much as what it leans on
 
-_HIDDEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<[^>]*>|&\w+;", re.S | re.I)
+_MARKUP = re.compile(r"<(/?)([a-z]*+)[^<>]*+>|&\w++;", re.I)  # tags and entities
+_CLOSING = re.compile("</(script|style)", re.I)
 
 
 @dataclass(frozen=True)
@@ -95,8 +96,26 @@ def fit_from_documents(docs: DataFrame) -> TrigramModel:
 
 
 def visible_text(html: str | None) -> str:
-    """Text of a page without scripts, styles, tags and entities."""
-    return _HIDDEN.sub(" ", html or "")
+    """Text of a page without scripts, styles, tags and entities, in one pass from left to right.
+
+    A script or style that is never closed hides nothing but its tag.
+    """
+    html = html or ""
+    last_closing = {m[1].lower(): m.start() for m in _CLOSING.finditer(html)}
+    plain, at, hidden = [], 0, None
+    for mark in _MARKUP.finditer(html):
+        name = (mark[2] or "").lower()
+        if hidden:
+            if not (mark[1] and name == hidden):
+                continue
+            hidden = None
+        else:
+            plain.append(html[at : mark.start()])
+            if not mark[1] and last_closing.get(name, -1) > mark.start():
+                hidden = name
+        at = mark.end()
+    plain.append("" if hidden else html[at:])
+    return " ".join(plain)
 
 
 def text_evidence(text: Column, model: TrigramModel, markup: bool = False) -> Column:

@@ -5,8 +5,9 @@ keeps the strings in a sorted array. A query descends in all trees at once to th
 it shares with enough vectors: it starts at full length and goes up one bit at a time, in every
 tree together, until the vectors found under its prefixes reach the wanted share. These are then
 scored exactly. Planes only see directions, while a long vector can have a great inner product at a
-wide angle, so vectors well above the median length are always scored. Vectors and queries are dealt into blocks of bounded size, every block of
-queries meets every block of vectors, and each block builds its own forest.
+wide angle, so vectors well above the median length are always scored. Vectors and queries are dealt
+into blocks of bounded size, every block of queries meets every block of vectors, and each block
+builds its own forest.
 """
 
 from __future__ import annotations
@@ -97,7 +98,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, reach: f
 
     Both tables have vec_id and embedding. Vectors that are null, zero, or hold null or non-finite
     numbers take no part; vectors of different lengths are never compared. A query does not find
-    itself. Equal scores are ranked by the smaller vec_id.
+    itself. Equal scores are ranked by the smaller vec_id. Rows that share a vec_id are one entry, which is
+    as near as the nearest of its vectors.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -108,7 +110,14 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, reach: f
         )
 
     rows, asked = usable(vectors), usable(queries)
-    row_blocks = max(1, -(-rows.count() // VECTOR_BLOCK))
+    per_id = rows.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    size = per_id.agg(F.sum("n").alias("rows"), F.max("n").alias("most")).first()
+    repeats = size["most"] or 1
+    shared = repeats > 1 or asked.groupBy("id").count().where(F.col("count") > 1).limit(1).count() > 0
+    if shared:  # equal rows count once, and k entries can take up to k * repeats vectors
+        rows, asked = rows.distinct(), asked.distinct()
+        repeats = rows.groupBy("id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 1
+    row_blocks = max(1, -(-(size["rows"] or 0) // VECTOR_BLOCK))
     query_blocks = max(1, -(-asked.count() // QUERY_BLOCK))
 
     def deal(df: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int, asks: bool) -> DataFrame:
@@ -128,11 +137,13 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, reach: f
         if asks.all() or not asks.any():
             found = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
         else:
-            found = nearest(matrix[~asks], ids[~asks], matrix[asks], ids[asks], k, reach)
+            found = nearest(matrix[~asks], ids[~asks], matrix[asks], ids[asks], k * repeats, reach)
         return pa.table({"query_id": pa.array(found[0], pa.int64()), "vec_id": pa.array(found[1], pa.int64()),
                          "score": pa.array(found[2], pa.float64())})
 
     best = dealt.groupBy("width", "r", "q").applyInArrow(meet, FOUND)
+    if shared:
+        best = best.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

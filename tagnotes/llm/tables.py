@@ -35,8 +35,7 @@ def with_row_ids(docs: DataFrame) -> DataFrame:
     repeated ones is numbered, and written once with its numbers.
     """
     rows = docs.withColumn("_given_id", F.col("doc_id")).withColumn("doc_id", F.col("doc_id").cast("long"))
-    shared = rows.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    if not shared.limit(1).count():
+    if not has_repeated_ids(docs):
         return rows
     # The place in the input tells equal rows apart and spreads them over tasks.
     placed = rows.withColumn("_hash", F.xxhash64("text")).withColumn("_place", F.monotonically_increasing_id())
@@ -44,6 +43,12 @@ def with_row_ids(docs: DataFrame) -> DataFrame:
     return numbered.withColumn("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("_row"))).select(*rows.columns)
 
 
+def has_repeated_ids(docs: DataFrame) -> bool:
+    """Whether several rows share a doc_id; null ids do not count."""
+    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id")).where(F.col("doc_id").isNotNull())
+    return ids.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).limit(1).count() > 0
+
+
 def with_given_ids(rows: DataFrame) -> DataFrame:
     """Put back the doc_ids that ``with_row_ids`` replaced."""
     return rows.withColumn("doc_id", F.col("_given_id")).drop("_given_id")

@@ -1,21 +1,27 @@
 """Toxicity scores from a weighted lexicon.
 
 Texts are folded first: lower case, look-alike letters of other scripts and digits or signs that
-stand for letters become plain letters. One Aho-Corasick automaton then finds every lexicon
-entry in one pass over the text. An entry is the start of a word, so that inflected forms count
-too. Matches inside exception phrases do not count. The weights found are summed, normalised by
+stand for letters become plain letters, and everything that is neither letter nor digit becomes a
+space. One Aho-Corasick automaton then finds every lexicon entry in one pass over the text. An entry
+is the start of a word, so that inflected forms count too; in scripts that put no spaces between words
+it is a short run of characters anywhere. Matches inside exception phrases do not count. The weights found are summed, normalised by
 the length of the text and turned into a probability.
 
 The lexicon is learned from a bounded sample of labelled texts: it holds the word starts that are
-much more frequent in toxic than in other texts, whatever the language.
+much more frequent in toxic than in other texts, whatever the language. Phrases around such words
+that are much more frequent in other texts become exceptions.
 """
 
 from __future__ import annotations
 
 import math
+import re
+import unicodedata
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -28,12 +34,11 @@ from tagnotes.llm.tables import documents, stored
 from tagnotes.sources.tables import read_table
 
 SAMPLE_ROWS = 8000  # labelled texts that the lexicon is learned from, at most
-LEXICON_SIZE = 2000  # entries, at most
-MIN_TEXTS = 4  # toxic texts that an entry must occur in
+MIN_TEXTS = 4  # toxic texts that an entry must occur in, and other texts for an exception phrase
 MIN_ODDS = 2.5  # log-odds for toxic text that an entry must reach for certain
 STARTS = (4, 5, 6, 8)  # lengths of word starts that are tried, besides whole words up to 12 letters
 
-# Harmless phrases around words that are insults elsewhere.
+# Harmless phrases around words that are insults elsewhere, besides those that are learned.
 EXCEPTIONS = ("trash can", "trash bin", "trash collection", "clown fish", "white trash bag", "pond scum")
 
 # Letters of other scripts that look like Latin ones, and digits and signs written for letters.
@@ -44,12 +49,23 @@ LOOK_ALIKES = {
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s",
     "​": "", "‌": "", "‍": "", "­": "",
 }
-_GAPS = {c: " " for c in map(chr, range(128)) if not c.isalnum() and c not in LOOK_ALIKES}
-_FOLD = str.maketrans(_GAPS | LOOK_ALIKES)
+_NO_SPACES = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff]{2,}")
+
+
+class _Fold(dict):
+    """What each character becomes, by its code."""
+
+    def __missing__(self, code: int) -> str:
+        sign = chr(code)
+        self[code] = sign if unicodedata.category(sign)[0] in "LMN" else " "
+        return self[code]
+
+
+_FOLD = _Fold({ord(k): v for k, v in LOOK_ALIKES.items()})
 
 
 def fold(text: str | None) -> str:
-    """Plain lower-case letters with marks as spaces, and a space at either end."""
+    """Plain lower-case letters with everything else as spaces, and a space at either end."""
     return f" {(text or '').lower().translate(_FOLD)} "
 
 
@@ -60,17 +76,18 @@ class Lexicon:
     weights: dict[str, float]
     offset: float
     slope: float
+    exceptions: tuple[str, ...] = ()
 
 
 class Scorer:
     """Scores texts with one lexicon."""
 
-    def __init__(self, lexicon: Lexicon, exceptions: tuple[str, ...] = EXCEPTIONS):
+    def __init__(self, lexicon: Lexicon):
         self.lexicon = lexicon
         self._found = ahocorasick.Automaton()
         for entry, weight in lexicon.weights.items():
             self._found.add_word(entry, (len(entry), weight))
-        for phrase in exceptions:
+        for phrase in {*EXCEPTIONS, *lexicon.exceptions}:
             self._found.add_word(f" {phrase} ", (len(phrase) + 2, None))
         self._found.make_automaton()
 
@@ -80,10 +97,14 @@ class Scorer:
         hits, spared = [], []
         for end, (length, weight) in self._found.iter(folded):
             (spared if weight is None else hits).append((end - length + 1, end, weight))
+        spared.sort()
+        starts = [start for start, *_ in spared]
+        reach = list(accumulate((end for _, end, _ in spared), max))  # how far the phrases up to each one go
         # A word counts once, by its heaviest entry.
         words: dict[int, float] = {}
         for start, end, weight in hits:
-            if not any(a <= start and end <= b for a, b, _ in spared):
+            before = bisect_right(starts, start)
+            if not before or reach[before - 1] < end:
                 words[start] = max(weight, words.get(start, 0.0))
         return sum(words.values()) / math.log2(4 + len(folded) / 64)
 
@@ -99,9 +120,39 @@ def _entries(text: str | None) -> set[str]:
         found.update(f" {word[:n]}" for n in STARTS if len(word) > n)
         if len(word) <= 12:
             found.add(f" {word} ")
+        for run in _NO_SPACES.findall(word):
+            found.update(run[i : i + n] for n in (2, 3, 4) for i in range(len(run) - n + 1))
     return found
 
 
+def _phrases(text: str | None, weights: dict[str, float]) -> set[str]:
+    """Every two words of which one is an entry or begins with one."""
+    words = fold(text).split()
+    listed = [any(f" {w[:n]}" in weights for n in STARTS if len(w) > n) or f" {w} " in weights for w in words]
+    return {f"{a} {b}" for a, b, x, y in zip(words, words[1:], listed, listed[1:]) if x or y}
+
+
+def _learn_exceptions(labelled: DataFrame, weights: dict[str, float], n_toxic: int, n_clean: int) -> tuple[str, ...]:
+    """Phrases around entries that are much more frequent in texts that are not toxic."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: tuple[Counter, Counter] = (Counter(), Counter())
+        for batch in batches:
+            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                seen[toxic == 1].update(_phrases(text, weights))
+        phrases = list(seen[0] | seen[1])
+        yield pa.record_batch({"phrase": pa.array(phrases, pa.string()), "clean": pa.array([seen[0][p] for p in phrases], pa.int64()),
+                               "toxic": pa.array([seen[1][p] for p in phrases], pa.int64())})
+
+    rows = (  # bounded by the words of the sample
+        labelled.mapInArrow(count, "phrase string, clean long, toxic long")
+        .groupBy("phrase").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        .where(F.col("clean") >= MIN_TEXTS).collect()
+    )
+    odds = lambda r: math.log((r["clean"] + 0.5) / (n_clean + 1)) - math.log((r["toxic"] + 0.5) / (n_toxic + 1))
+    return tuple(sorted(r["phrase"] for r in rows if odds(r) - 2 / math.sqrt(r["clean"]) > MIN_ODDS))
+
+
 def learn(labelled: DataFrame) -> Lexicon:
     """Learn a lexicon from rows of text and toxic (1 or 0); the caller bounds their number.
 
@@ -149,9 +200,8 @@ def learn(labelled: DataFrame) -> Lexicon:
         # The evidence must be strong even after allowing for chance in small counts.
         if odds - 2 / math.sqrt(toxic) > MIN_ODDS:
             weights[entry] = odds
-    best = sorted(weights, key=lambda e: (-weights[e] * math.log1p(frequent[e]), e))[:LEXICON_SIZE]
-    lexicon = Lexicon({e: weights[e] for e in sorted(best)}, 0.0, 1.0)
-    return _calibrated(labelled, lexicon)
+    exceptions = _learn_exceptions(labelled, weights, n_toxic, n_clean)
+    return _calibrated(labelled, Lexicon(dict(sorted(weights.items())), 0.0, 1.0, exceptions))
 
 
 def _calibrated(labelled: DataFrame, lexicon: Lexicon) -> Lexicon:
@@ -168,14 +218,14 @@ def _calibrated(labelled: DataFrame, lexicon: Lexicon) -> Lexicon:
     x = np.array([[1.0, r["density"]] for r in rows]).reshape(-1, 2)
     y = np.array([float(r["toxic"] == 1) for r in rows])
     if not y.any():
-        return Lexicon(lexicon.weights, -5.0, 1.0)
+        return replace(lexicon, offset=-5.0, slope=1.0)
     line = np.zeros(2)
     ridge = np.diag([1e-3, 1e-1])  # keeps the slope finite where the classes separate
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ line, -30, 30)))
         slope = x.T @ (y - p) - ridge @ line
         line += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, slope)
-    return Lexicon(lexicon.weights, float(line[0]), float(max(line[1], 0.0)))
+    return replace(lexicon, offset=float(line[0]), slope=float(max(line[1], 0.0)))
 
 
 def held_out(doc_id: Column) -> Column:

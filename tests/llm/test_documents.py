@@ -51,6 +51,16 @@ def test_near_copies_leave_one_document_each(spark, odd_texts):
     assert jaccard.drop_near_copies(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_link_by_their_texts(spark):
+    text = " ".join(f"w{i}" for i in range(40))  # near copies, an unrelated text, and a null one
+    other = " ".join(f"v{i}" for i in range(40))
+    rows = [(5, text), (7, text + " end"), (7, None), (7, other), (9, other), (9, other), (None, text), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = jaccard.link(docs, jaccard.Rule(5, 80)).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [
+        (5, 36, 5), (7, 37, 5), (7, 0, 7), (7, 36, 7), (9, 36, 7), (9, 36, 7), (None, 36, None), (3, 0, 3)]))
+
+
 def test_components_of_long_paths(spark):
     links = [(i, i + 1) for i in range(40)] + [(50, 50), (60, 61), (61, 60)]
     found = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -144,14 +154,14 @@ def test_near_fingerprints_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     prints = [rng.bytes(16) for _ in range(8)]
     for p in prints[:8]:
-        for flips in (1, 3, 4):
+        for flips in (1, fingerprints.RADIUS, fingerprints.RADIUS + 1):
             changed = int.from_bytes(p)
             for bit in rng.choice(128, flips, replace=False):
                 changed ^= 1 << int(bit)
             prints.append(changed.to_bytes(16))
     prints += prints[:2]
     apart = lambda a, b: (int.from_bytes(a) ^ int.from_bytes(b)).bit_count()
-    want = {p.hex(): sum(apart(p, q) <= 3 for q in prints) for p in prints}
+    want = {p.hex(): sum(apart(p, q) <= fingerprints.RADIUS for q in prints) for p in prints}
     table = spark.createDataFrame([(p.hex(),) for p in prints], "fingerprint string")
     assert {r.fingerprint: r.n_near for r in fingerprints.count_near(table).collect()} == want
 
@@ -170,9 +180,9 @@ def test_near_copies_have_near_fingerprints(spark, monkeypatch, block):
             texts.append(" ".join(edited))
     prints = fingerprints.fingerprints([*texts, texts[0]])
     apart = lambda a, b: (int.from_bytes(a) ^ int.from_bytes(b)).bit_count()
-    want = {p.hex(): sum(apart(p, q) <= fingerprints.COPY_RADIUS for q in prints) for p in prints}
+    want = {p.hex(): sum(apart(p, q) <= 24 for q in prints) for p in prints}
     table = spark.createDataFrame([(p.hex(),) for p in prints], "fingerprint string")
-    found = {r.fingerprint: r.n_near for r in fingerprints.count_near(table, fingerprints.COPY_RADIUS).collect()}
+    found = {r.fingerprint: r.n_near for r in fingerprints.count_near(table, 24).collect()}
     assert found == want
     assert np.mean([found[prints[i].hex()] >= 5 for i in range(0, 150, 5)]) > 0.8
 

@@ -36,10 +36,45 @@ def test_toxicity_finds_disguised_words(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 3, 4]
 
 
+def test_marks_and_scripts_do_not_hide_entries():
+    scorer = toxicity.Scorer(toxicity.Lexicon({" snarg": 5.0, "坏蛋": 5.0}, -2.0, 3.0))
+    plain = scorer.score("you snarg")
+    assert plain > 0.5
+    for text in ("“snarg”", "¡snarg!", "—snarg", "«snarg»", "x…snargs", "¿Snarg?", "‘sna\u00adrg’", "你是坏蛋吗"):
+        assert scorer.score(text) >= 0.5, text
+    assert scorer.density("unsnarg, sn arg") == 0
+
+
+def test_matching_agrees_with_plain_search():
+    rng = np.random.default_rng(4)
+    weights = {" ab": 1.0, " abc": 3.0, " b ": 2.0, " ca": 4.0}
+    scorer = toxicity.Scorer(toxicity.Lexicon(weights, 0.0, 1.0, ("ab c", "ca ab b")))
+    for _ in range(300):
+        words = ["".join(rng.choice(list("abc"), rng.integers(1, 4))) for _ in range(30)]
+        text = " ".join(words)
+        folded = f" {text} "
+        spared = [(a, a + len(p)) for p in (" ab c ", " ca ab b ") for a in range(len(folded)) if folded.startswith(p, a)]
+        found = {}
+        for entry, weight in weights.items():
+            for at in range(len(folded)):
+                if folded.startswith(entry, at) and not any(a <= at and at + len(entry) <= b for a, b in spared):
+                    found[at] = max(weight, found.get(at, 0))
+        assert scorer.density(text) == pytest.approx(sum(found.values()) / np.log2(4 + len(folded) / 64))
+
+
 def test_exception_phrases_do_not_count():
     scorer = toxicity.Scorer(toxicity.Lexicon({" trash": 5.0}, -2.0, 3.0))
     assert scorer.density("put it in the trash can now") == 0
     assert scorer.density("the trash can; you trash") > 0
+    assert scorer.density("the trash can " * 300_000) == 0  # takes seconds, not hours
+
+
+def test_exception_phrases_are_learned(spark):
+    rows = [("you snarg", 1)] * 400 + [(f"words about {'abcdefgh'[i % 8]} things", 0) for i in range(1000)] + [("a snarg fish swims", 0)] * 60
+    lexicon = toxicity.learn(spark.createDataFrame(rows, "text string, toxic int"))
+    assert {"a snarg", "snarg fish"} <= set(lexicon.exceptions) and "you snarg" not in lexicon.exceptions
+    scorer = toxicity.Scorer(lexicon)
+    assert scorer.density("look, a snarg fish") == 0 < scorer.density("you snarg")
 
 
 def test_toxicity_without_toxic_rows(spark):
@@ -50,7 +85,9 @@ def test_toxicity_without_toxic_rows(spark):
 def test_held_out_documents_are_classified(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "toxic")
     rows = toxicity.score_documents(spark, sf001).join(labels, "doc_id").where("held_out").collect()
-    assert np.mean([r.predicted == r.toxic for r in rows]) > 0.9
+    found = [r.predicted for r in rows if r.toxic]
+    alarms = [r.predicted for r in rows if not r.toxic]
+    assert np.mean(found) > 0.6 and np.mean(alarms) < 0.05  # this small table has few toxic texts to learn from
 
 
 def test_other_evidence_settles_texts_without_words(spark):
@@ -71,6 +108,14 @@ def test_languages_of_documents_and_pages(spark, sf001):
     assert rows.where("page_id is not null").count() == spark.read.parquet(f"{sf001}/pages.parquet").count()
 
 
+def test_markup_is_left_out_in_one_pass():
+    page = "<HTML><script type='x'>if (a<b) hide()</SCRIPT >one &amp; two<style>p{}</style><p class=a>three <b>four</b> 1 < 2"
+    assert languages.visible_text(page).split() == ["one", "two", "three", "four", "1", "<", "2"]
+    assert languages.visible_text("<script>open") == " open" and languages.visible_text(None) == ""
+    assert languages.visible_text("<script> x " * 100_000).split() == ["x"] * 100_000
+    assert len(languages.visible_text("<" + "a" * 1_000_000)) == 1_000_001
+
+
 def test_trigrams_stay_inside_their_text():
     runs = [b"", b"ab", b"abc", b"", b"abcd", b"x"]
     slots, sizes = languages.trigram_slots(runs)
@@ -139,3 +184,21 @@ def test_site_rules(spark):
         ("example.org/es/", "block"), ("example.org/en/1", "block"), ("org/", "allow"), (None, "allow"), ("com/fr/", "allow"),
         ("com/de/", "block"), (None, "allow"), (None, "block"), (None, "block"), (None, "block"), (None, "block"), ("org/", "allow")]
     assert (rows[1].host, rows[1].path, rows[8].host) == ("example.org", "/en/12", "")
+
+
+def test_repeated_vectors_are_one_entry(spark):
+    rng = np.random.default_rng(6)
+    vectors = {i: rng.standard_normal(8) for i in range(60)}
+    rows = [(i, v.tolist()) for i, v in vectors.items()]
+    rows += rows[:30] + [(5, (3 * vectors[7]).tolist()), (None, vectors[1].tolist()), (3, None)]  # equal, different and null repeats
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    held = {}
+    for i, v in rows:
+        if i is not None and v is not None:
+            held.setdefault(i, []).append(np.array(v))
+    got = {}
+    for r in neighbours.search(table, table.where("vec_id % 20 = 0")).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    for query in (0, 20, 40):
+        nearness = {i: max(v @ q for v in vs for q in held[query]) for i, vs in held.items() if i != query}
+        assert got[query] == sorted(nearness, key=lambda i: (-nearness[i], i))[:20]
