@@ -95,14 +95,20 @@ def judge_blocks(blocks: DataFrame) -> DataFrame:
               F.when(act_word.isin(TRUE_WORDS), True).when(act_word.isin(FALSE_WORDS), False))
     )
 
+    def as_written(value: Column, key: str) -> Column:
+        # A number keeps its digits as they stand in the header.
+        number = ~J.kind(value).isin("STRING", "OBJECT", "ARRAY", "VOID", "BOOLEAN")
+        text = F.when(number, J.field(J.numbers_as_strings(F.col("header")), key).cast("string")).otherwise(J.as_text(value))
+        return F.when(is_obj, text)
+
     staged = blocks.withColumn("_meta", J.parse_strict(F.col("header"))).select(
         *blocks.columns,
         header_reason.alias("header_reason"),
         missing.alias("missing_fields"),
         F.when(is_obj, J.object_keys(meta)).alias("keys"),
         F.when(is_obj, J.as_string(f_tok)).alias("echo_token"),
-        F.when(is_obj, J.as_text(f_tok)).alias("token_text"),
-        F.when(is_obj, J.as_text(f_sum)).alias("summary_text"),
+        as_written(f_tok, "echoToken").alias("token_text"),
+        as_written(f_sum, "summary").alias("summary_text"),
         F.when(is_obj, summary).alias("summary"),
         F.transform(tags_v, lambda x: F.when(J.kind(x) == "STRING", F.lower(x.cast("string")))).alias("tags"),
         F.transform(tags_v, J.as_string).alias("tags_written"),

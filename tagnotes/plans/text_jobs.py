@@ -16,6 +16,7 @@ from tagnotes.functions.dates import parse_resource_date
 from tagnotes.operators import extract as X
 from tagnotes.operators import validate as V
 from tagnotes.operators.ids import rank_rows
+from tagnotes.operators.revisions import revision_diff
 from tagnotes.plans.load import judged_blocks
 from tagnotes.session import fresh_folder
 from tagnotes.sources import files as FS
@@ -196,6 +197,42 @@ def dry_run_preview(spark: SparkSession, folder: str) -> DataFrame:
     return rows.join(per_file, "path").select(empty_rows.columns).unionByName(empty_rows)
 
 
+def record_revision_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Header fields and amount of body text that changed from one accepted version to the next."""
+    judged = write_table(_run1_judged(spark, folder), fresh_folder(spark, "blocks"))
+    return revision_diff(V.accepted(judged))
+
+
+def author_reject_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per author: files, entries found and rejected, the main reason, and the file to mend first."""
+    files = FS.filter_files(_files(spark, folder), _run1(spark, folder)).select("path")
+    return authors_to_help(files, tables.read_table(spark, folder, "file_edits"), _run1_judged(spark, folder))
+
+
+def authors_to_help(files: DataFrame, edits: DataFrame, judged: DataFrame) -> DataFrame:
+    """Count found and rejected entries per author of the latest edit of their file.
+
+    Files without an edit, or whose latest edit names nobody, belong to the null author. Of equally
+    frequent reasons and equally bad files the first in byte order is named.
+    """
+    latest = edits.groupBy("path").agg(F.max_by("author", F.struct("edited_at", "edit_id")).alias("author"))
+    rejected = judged.groupBy("path", "reject_reason").agg(F.count(F.lit(1)).alias("n"))
+    owned = files.join(latest, "path", "left").join(rejected, "path", "left")
+    is_reject = F.col("reject_reason").isNotNull()
+    per_file = owned.groupBy("author", "path").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("found"), F.coalesce(F.sum(F.when(is_reject, F.col("n"))), F.lit(0)).alias("rejected"))
+    first = lambda name, n: F.min(F.when(F.col(n) > 0, F.struct((-F.col(n)).alias("n"), name)))[name]
+    totals = per_file.groupBy("author").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("found").alias("found"), F.sum("rejected").alias("rejected"),
+        first("path", "rejected").alias("worst_path"))
+    reasons = (
+        owned.where(is_reject).groupBy("author", "reject_reason").agg(F.sum("n").alias("n"))
+        .groupBy(F.col("author").alias("_author")).agg(first("reject_reason", "n").alias("main_reason"))
+    )
+    return totals.join(reasons, F.col("author").eqNullSafe(F.col("_author")), "left").select(
+        "author", "files", "found", "rejected", "main_reason", "worst_path")
+
+
 def file_block_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per file of the first load: bytes, characters, blocks, accepted and rejected."""
     settings = _run1(spark, folder)
