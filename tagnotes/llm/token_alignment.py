@@ -123,6 +123,14 @@ def byte_level(path: str) -> tuple[tiktoken.Encoding, list[bytes]]:
     return tiktoken.Encoding(path, pat_str=_BYTE_LEVEL, mergeable_ranks=ranks, special_tokens={}), tokens
 
 
+Widths = tuple[np.ndarray, np.ndarray]  # bytes of every id, for either side
+
+
+def packed(widths: Widths) -> str:
+    """The type that ids are kept in: 16 bits where both vocabularies fit in, else 32."""
+    return "<u2" if max(map(len, widths)) <= 1 << 16 else "<u4"
+
+
 class TokenizerPair:
     """Tokenises texts with a byte-level vocabulary (first) and a SentencePiece model (second).
 
@@ -139,6 +147,7 @@ class TokenizerPair:
                   for i, p in enumerate(map(model.id_to_piece, range(model.get_piece_size())))]
         self.tokens = first, second
         self.widths = tuple(np.array([len(t) for t in side]) for side in self.tokens)
+        self._packed = np.dtype(packed(self.widths)).char
         self._known: dict[str, tuple[bytes, bytes] | None] = {}
         self._last_space = model.encode("a ")[len(model.encode("a")) :]
 
@@ -154,7 +163,7 @@ class TokenizerPair:
                 second = self._last_space
             data = word.encode()
             same = all(b"".join([tokens[i] for i in ids]) == data for tokens, ids in zip(self.tokens, (first, second)))
-            self._known[word] = (array("I", first).tobytes(), array("I", second).tobytes()) if same else None
+            self._known[word] = (array(self._packed, first).tobytes(), array(self._packed, second).tobytes()) if same else None
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[bytes, bytes]]:
         """Packed ids of each text with a space before it; none where a side does not give its bytes."""
@@ -190,7 +199,7 @@ class Aligned:
 
     def pairs(self) -> np.ndarray:
         """One number for the two ids of every overlap."""
-        return (self.first[self.found.first].astype(np.int64) << 32) | self.second[self.found.second]
+        return (self.first[self.found.first] << 32) | self.second[self.found.second]
 
     def pair_bounds(self) -> np.ndarray:
         return np.searchsorted(self.found.first, self.first_bounds)
@@ -200,16 +209,13 @@ class Aligned:
         return np.concatenate(([0], np.cumsum(self.found.first_shared)))[self.first_bounds]
 
 
-Widths = tuple[np.ndarray, np.ndarray]  # bytes of every id, for either side
-
-
 def align(widths: Widths, tokens: pa.RecordBatch) -> Aligned:
     """Find the overlaps of several texts at once, from their packed ids."""
-    ids, bounds, ends = [], [], []
+    ids, bounds, ends, kind = [], [], [], np.dtype(packed(widths))
     for side, name in enumerate(("first", "second")):
         column = tokens.column(name).to_pylist()
-        ids.append(np.frombuffer(b"".join(column), "<u4"))
-        bounds.append(np.concatenate(([0], np.cumsum([len(p) // 4 for p in column], dtype=np.int64))))
+        ids.append(np.frombuffer(b"".join(column), kind).astype(np.int64))
+        bounds.append(np.concatenate(([0], np.cumsum([len(p) // kind.itemsize for p in column], dtype=np.int64))))
         ends.append(np.cumsum(widths[side][ids[side]]))
     return Aligned(*ids, *bounds, overlaps(*ends))
 
@@ -224,7 +230,7 @@ def _runs(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.RecordB
 
 
 def tokenize(docs: DataFrame, byte_path: str, piece_path: str) -> tuple[DataFrame, Widths]:
-    """Write the ids of whole texts to a table: doc_id, first and second, packed in 32 bits each."""
+    """Write the ids of whole texts to a table: doc_id, first and second, packed as ``packed`` says."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = tokenizers(byte_path, piece_path)
@@ -246,6 +252,7 @@ def count_pairs(tokens: DataFrame, widths: Widths) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizers.cache_clear()  # a worker may still hold the words of the step before
         pairs, counts = np.empty(0, np.int64), np.empty(0, np.int64)
         waiting: list[tuple[np.ndarray, np.ndarray]] = []
 
@@ -258,7 +265,7 @@ def count_pairs(tokens: DataFrame, widths: Widths) -> DataFrame:
             return keys[starts], np.add.reduceat(n, starts) if len(keys) else n
 
         for batch in batches:
-            for part in _runs(batch, "first", 2 * RUN_BYTES):
+            for part in _runs(batch, "first", RUN_BYTES):
                 waiting.append(np.unique(align(widths, part).pairs(), return_counts=True))
                 if sum(len(w[0]) for w in waiting) > max(HELD_PAIRS // 4, len(pairs)):
                     pairs, counts = add_up()
@@ -336,6 +343,7 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str, common_pai
     numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizers.cache_clear()
         writer = _Writer(max(map(len, widths)))
         pairs, counts, best = shared.value
 
@@ -343,7 +351,7 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str, common_pai
             return np.diff(np.concatenate(([0], np.cumsum(values, dtype=np.int64)))[bounds])
 
         for batch in batches:
-            for part in _runs(batch, "first", 2 * RUN_BYTES):
+            for part in _runs(batch, "first", RUN_BYTES):
                 done = align(widths, part)
                 keys, bounds = done.pairs(), done.pair_bounds()
                 distinct, inverse = np.unique(keys, return_inverse=True)
