@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MOST_BITS = 29  # the table has at most 2 ** MOST_BITS bits, 64 MB, whatever the size of the set
-SPARE = 8  # bits for each member, at least, while the table can grow
+SPARE = 16  # bits for each member, at least, while the table can grow
 
 
 class Membership:

@@ -33,7 +33,7 @@ from tagnotes.llm.tables import documents, stored, with_given_ids, with_row_ids
 LENGTH = 100
 GROUP_BYTES = 1 << 21  # text that the parts around one group's anchors have, about
 CROWDED = 200_000  # documents sharing an anchor, above which its strings are compared by hash
-BATCH_BYTES = 1 << 20  # small groups are searched together up to about this much text
+BATCH_BYTES = 1 << 17  # small groups are searched together up to about this much text, which stays in the cache
 
 
 def _texts(batch: pa.RecordBatch) -> list[bytes]:
