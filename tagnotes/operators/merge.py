@@ -69,21 +69,19 @@ def classify_changes(accepted: DataFrame, records: DataFrame,
                      order: tuple[str, ...] = DEFAULT_ORDER) -> DataFrame:
     """Label each accepted version ``insert``, ``update`` or ``update_redated``.
 
-    A version's token is present when it is stored or an earlier version has it. The join back
-    from the per-token summary to the versions is skew-prone for hot tokens; adaptive execution
-    splits such partitions.
+    A version's token is present when it is stored or an earlier version has it. Only the first version
+    of a token can find it absent, so one row per token is joined, by the place of that version. A token
+    that stands in many files is therefore spread like any other.
     """
-    seq = _seq(order)
     stored = records.select("echo_token").distinct().withColumn("_stored", F.lit(True))
-    first = accepted.groupBy("echo_token").agg(F.min(seq).alias("_first"))
-    info = first.join(stored, "echo_token", "left")
-    present = F.coalesce(F.col("_stored"), F.lit(False)) | (seq > F.col("_first"))
+    firsts = accepted.groupBy("echo_token").agg(F.min(_seq(order)).alias("_first")).join(stored, "echo_token", "left").select(
+        *[F.col(f"_first.{c}").alias(c) for c in order], F.coalesce("_stored", F.lit(False)).alias("_present"))
     action = (
-        F.when(~present, "insert")
+        F.when(~F.coalesce("_present", F.lit(True)), "insert")
         .when(F.col("resource_date").isNotNull(), "update_redated")
         .otherwise("update")
     )
-    return accepted.join(info, "echo_token").select(
+    return accepted.join(firsts, list(order), "left").select(
         "path",
         "block_pos",
         "echo_token",

@@ -257,23 +257,12 @@ def file_block_summary(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files whose bytes equal another file's, with the first path of their group.
 
-    Files are grouped on a 256-bit digest plus length, so only digests and paths are shuffled;
-    equal digests are confirmed on the bytes within each group.
+    Files are grouped on a 256-bit digest plus length, so no contents are shuffled or compared.
     """
-    files = _files(spark, folder).select(
-        "path", "length", F.sha2("content", 256).alias("digest"), "content"
-    )
-    groups = files.groupBy("digest", "length").agg(
-        F.min("path").alias("group_first"), F.count(F.lit(1)).alias("copies")
-    ).where(F.col("copies") > 1)
-    firsts = files.join(groups.select(F.col("group_first").alias("path"), "digest"), ["path", "digest"])
-    confirm = firsts.select("digest", F.col("content").alias("first_content"))
-    return (
-        files.join(groups, ["digest", "length"])
-        .join(confirm, "digest")
-        .where(F.col("content") == F.col("first_content"))
-        .select("path", "group_first", F.col("copies").cast("bigint"))
-    )
+    same = ["digest", "length"]
+    files = _files(spark, folder).select("path", "length", F.sha2("content", 256).alias("digest"))
+    groups = files.groupBy(*same).agg(F.min("path").alias("group_first"), F.count(F.lit(1)).alias("copies"))
+    return files.join(groups.where(F.col("copies") > 1), same).select("path", "group_first", "copies")
 
 
 def _classified(spark, folder):

@@ -9,7 +9,7 @@ import pytest
 
 import notes_model as M
 from helpers import entry, files_df, header
-from tagnotes.plans import text_jobs
+from tagnotes.plans import load_jobs, text_jobs
 from tagnotes.sources import tables
 
 
@@ -86,3 +86,28 @@ def test_file_reports_count_every_block(spark, vault):
     for r in text_jobs.reject_summary(spark, folder).collect():
         summary[r.reject_reason] += r.blocks
     assert summary == rejected
+
+
+def test_change_log_equals_applying_versions_in_order(spark, vault):
+    folder, _, blocks = vault
+    present = {r.echo_token for r in tables.records(spark, folder).select("echo_token").collect()}
+    wanted = set()
+    for b in blocks:
+        if b["reject_reason"] is None:
+            day = b["resource_date"] if b["echo_token"] in present else None
+            action = "insert" if b["echo_token"] not in present else "update_redated" if day else "update"
+            wanted.add((b["path"], b["block_pos"], b["echo_token"], action, day))
+            present.add(b["echo_token"])
+    assert set(map(tuple, load_jobs.classify_changes_job(spark, folder).collect())) == wanted
+
+
+def test_records_and_tokens_are_traced_to_their_files(spark, vault):
+    folder, _, blocks = vault
+    taken = [b for b in blocks if b["reject_reason"] is None]
+    tokens = {b["echo_token"] for b in taken}
+    missing = {r.id for r in tables.records(spark, folder).collect() if r.echo_token not in tokens}
+    assert {r.id for r in text_jobs.records_not_in_vault(spark, folder).collect()} == missing
+    paths = {}
+    for b in taken:
+        paths.setdefault(b["echo_token"], set()).add(b["path"])
+    assert {r.echo_token for r in text_jobs.token_collisions(spark, folder).collect()} == {t for t, p in paths.items() if len(p) > 1}
