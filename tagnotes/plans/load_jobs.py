@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagnotes.operators.extract import extract_blocks
+from tagnotes.operators.history import changed_for_search, search_alerts
+from tagnotes.operators.mending import mend_rejects
 from tagnotes.operators.merge import (
     classify_changes,
     merge_records,
@@ -18,12 +21,12 @@ from tagnotes.operators.merge import (
     replace_links,
     touched_tokens,
 )
-from tagnotes.operators.validate import accepted
-from tagnotes.plans.load import judged_blocks, plan_load, run_load, run_stats, write_once
+from tagnotes.operators.validate import accepted, judge_blocks
+from tagnotes.plans.load import LoadResult, judged_blocks, plan_load, run_load, run_stats, write_once
 from tagnotes.schemas import RECORD_COLUMNS
 from tagnotes.session import fresh_folder
 from tagnotes.sources import tables
-from tagnotes.sources.files import filter_files
+from tagnotes.sources.files import decode_documents, filter_files
 from tagnotes.sources.store import Store, conform_table, empty_store, write_table
 from tagnotes.sources.tables import LoadSettings
 
@@ -113,6 +116,36 @@ def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
     return _records(run_load(store, files, settings, run_folder).store.records)
 
 
+def load_with_mended(store: Store, files: DataFrame, settings: LoadSettings, run_folder: str) -> LoadResult:
+    """A load that also takes rejected entries whose headers can be mended, each at its place in load order.
+
+    The other rejected entries stay in the run's rejects, with the reason that is left.
+    """
+    spark = files.sparkSession
+    blocks = extract_blocks(decode_documents(filter_files(files, settings)), settings.stop_at_next_block)
+    judged = write_once(lambda: judge_blocks(blocks), f"{run_folder}/as-written", spark)
+    write_once(lambda: mend_rejects(judged, blocks.columns), f"{run_folder}/blocks", spark)
+    return run_load(store, files, settings, run_folder)
+
+
+def mend_rejected_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every entry that the first load rejects, with its mended values or the reason that is left."""
+    settings = tables.load_run(spark, folder, FIRST_RUN)
+    result = load_with_mended(stored(spark, folder), tables.note_files(spark, folder), settings, fresh_folder(spark, "mended"))
+    left = F.col("reject_reason")
+    return result.judged.where(F.col("first_reason").isNotNull()).select(
+        "path", "block_pos", F.col("first_reason").alias("reject_reason"), left.alias("left_reason"),
+        *[F.when(left.isNull(), F.col(c)).alias(c) for c in ("echo_token", "summary", "tags", "resources", "is_active")])
+
+
+def saved_search_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which records the first load makes appear in or vanish from each logged search."""
+    settings, before = tables.load_run(spark, folder, FIRST_RUN), stored(spark, folder)
+    after = run_load(before, tables.note_files(spark, folder), settings, fresh_folder(spark, "ingest")).store
+    changed = write_table(changed_for_search(before, after), fresh_folder(spark, "changed"))
+    return search_alerts(tables.tag_searches(spark, folder), changed)
+
+
 def _accepted_run1(spark: SparkSession, folder: str):
     settings = tables.load_run(spark, folder, FIRST_RUN)
     return settings, accepted(_judged(spark, folder, settings))

@@ -7,7 +7,8 @@ the configured run times. Versions that a stopped run left unfinished are passed
 
 Each run also keeps the table ``touches``: for every token that a load of the schedule has written,
 the last run that did. It is carried from run to run, so no older load is replayed to find records
-that nobody edits any more.
+that nobody edits any more. The table ``states`` has the records that a run has changed, as they are
+after it. Together these tables are the history of all records.
 """
 
 from __future__ import annotations
@@ -15,11 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagnotes.operators.history import new_states, number_states
 from tagnotes.operators.merge import touched_tokens
 from tagnotes.operators.validate import REASONS, accepted
 from tagnotes.plans.load import LoadResult, attempt_name, committed, judged_blocks, run_load, write_once
 from tagnotes.plans.load_jobs import stored
-from tagnotes.schemas import RECORD_COLUMNS
+from tagnotes.schemas import RECORD_COLUMNS, RECORDS
 from tagnotes.session import fresh_folder
 from tagnotes.sources import tables
 from tagnotes.sources.store import Store, current_version, publish, read_store, write_store
@@ -53,10 +55,15 @@ def continue_load(spark: SparkSession, root: str, files: DataFrame, runs: list[L
     folder = f"{root}/runs/run-{run.run_id:012d}"
     newest = current_version(spark, f"{root}/versions")
     base = write_once(lambda: spark.createDataFrame([(newest,)], "version string"), f"{folder}/base", spark).first()["version"]
-    return run_load(
-        read_store(spark, base), files.where(window(runs, run)), run, folder, store_root=f"{root}/versions",
-        before_publishing=lambda judged: write_once(
-            lambda: _touches(spark, root, runs, run, judged), f"{folder}/touches", spark))
+    before = read_store(spark, base)
+
+    def keep_track(judged: DataFrame) -> None:
+        write_once(lambda: _touches(spark, root, runs, run, judged), f"{folder}/touches", spark)
+        after = spark.read.parquet(committed(spark, f"{folder}/records"))
+        write_once(lambda: new_states(before.records, after, touched_tokens(accepted(judged))), f"{folder}/states", spark)
+
+    return run_load(before, files.where(window(runs, run)), run, folder, store_root=f"{root}/versions",
+                    before_publishing=keep_track)
 
 
 def _touches(spark: SparkSession, root: str, runs: list[LoadSettings], run: LoadSettings, judged: DataFrame) -> DataFrame:
@@ -75,6 +82,25 @@ def last_touches(spark: SparkSession, root: str, runs: list[LoadSettings]) -> Da
     return spark.createDataFrame([], TOUCHES)
 
 
+def history(spark: SparkSession, root: str, runs: list[LoadSettings]) -> DataFrame:
+    """Every state of every record with the time it held, up to the last of the given runs that is done."""
+    states = None
+    for run in runs:
+        folder = f"{root}/runs/run-{run.run_id:012d}"
+        done = committed(spark, f"{folder}/states")
+        if not done:
+            break
+        if states is None:
+            first = spark.read.parquet(committed(spark, f"{folder}/base")).first()["version"]
+            states = read_store(spark, first).records.select(
+                "*", F.lit(None).cast("long").alias("run_id"), F.lit(None).cast("timestamp").alias("valid_from"))
+        states = states.unionByName(spark.read.schema(RECORDS).parquet(done).select(
+            "*", F.lit(run.run_id).cast("long").alias("run_id"), run.run_ts().alias("valid_from")))
+    if states is None:
+        raise ValueError(f"no load of the schedule {root} is done")
+    return number_states(states)
+
+
 def run_all(spark: SparkSession, root: str, store: Store, files: DataFrame, runs: list[LoadSettings]) -> Store:
     """Start a schedule from ``store``, do every run in order and return the last version."""
     start(spark, root, store)
@@ -126,6 +152,13 @@ def continue_published_store(spark: SparkSession, folder: str) -> DataFrame:
     return store.records.select(*RECORD_COLUMNS)
 
 
+def record_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every past and present state of every record over all configured loads, with the time it held."""
+    runs, root = tables.load_runs(spark, folder), fresh_folder(spark, "schedule")
+    run_all(spark, root, stored(spark, folder), tables.note_files(spark, folder), runs)
+    return history(spark, root, runs)
+
+
 def stale_active_records(spark: SparkSession, folder: str) -> DataFrame:
     """Active records that none of the last three configured loads has touched."""
     runs, root = tables.load_runs(spark, folder), fresh_folder(spark, "schedule")

@@ -15,6 +15,7 @@ from tagnotes.operators import maintenance as M
 from tagnotes.operators import search as S
 from tagnotes.operators import similarity as SIM
 from tagnotes.operators import text_search as TS
+from tagnotes.operators.mending import mend_searches
 from tagnotes.plans.load import load_folder
 from tagnotes.plans.load_jobs import stored
 from tagnotes.schemas import VIEW_COLUMNS
@@ -106,6 +107,11 @@ def searches_without_hits(spark: SparkSession, folder: str) -> DataFrame:
     return S.searches_without_hits(tables.tag_searches(spark, folder), S.search_view(store), store.tags)
 
 
+def mend_failed_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches that find nothing, with misspelt terms replaced by stored tags and the hits they have then."""
+    return mend_searches(tables.tag_searches(spark, folder), stored(spark, folder))
+
+
 def build_tag_index(spark: SparkSession, folder: str) -> DataFrame:
     """Tag-to-record postings from the tag caches, written clustered by tag."""
     postings = S.build_tag_index(tables.records(spark, folder))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 import notes_model as M
 from helpers import entry, files_df, header
+from tagnotes.operators.history import records_at
 from tagnotes.operators.validate import REASONS
 from tagnotes.plans import load, load_jobs, schedule
 from tagnotes.schemas import RECORD_COLUMNS
 from tagnotes.sources import tables
-from tagnotes.sources.store import current_version, read_store
+from tagnotes.sources.store import current_version, read_store, write_table
 
 
 class Stopped(Exception):
@@ -27,6 +28,7 @@ def _plain_runs(spark, folder):
     files = [r.asDict() for r in tables.note_files(spark, folder).collect()]
     runs = sorted(tables.read_table(spark, folder, "load_runs").collect(), key=lambda r: r.run_id)
     touched, found, last = {}, {}, dt.datetime.min
+    states = {r["id"]: [(None, r)] for r in records}
     for run in runs:
         mine = sorted((f for f in files if last < f["modification_time"] <= run.run_ts), key=lambda f: f["path"].encode())
         blocks = M.load_blocks(mine, run.extensions, run.exclude_dirs, run.include_hidden, run.stop_at_next_block)
@@ -35,18 +37,31 @@ def _plain_runs(spark, folder):
         touched |= {b["echo_token"]: run.run_id for b in taken}
         found[run.run_id] = [b["reject_reason"] for b in blocks]
         last = max(last, run.run_ts)
-    return records, touched, found
+        for r in records:
+            past = states.setdefault(r["id"], [])
+            if not past or past[-1][1] != r:
+                past.append((run.run_ts, r))
+    return records, touched, found, states
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_scheduled_loads_equal_one_version_at_a_time(spark, data_root, name, scratch):
     folder = os.path.join(data_root, name)
-    records, touched, found = _plain_runs(spark, folder)
+    records, touched, found, states = _plain_runs(spark, folder)
     runs, root = tables.load_runs(spark, folder), f"{scratch}/schedule"
     store = schedule.run_all(spark, root, load_jobs.stored(spark, folder), tables.note_files(spark, folder), runs)
     assert sorted(map(repr, ([r[c] for c in RECORD_COLUMNS] for r in store.records.collect()))) == sorted(
         map(repr, ([r[c] for c in RECORD_COLUMNS] for r in records)))
 
+    history = write_table(schedule.history(spark, root, runs), f"{scratch}/history")
+    assert {(h.id, h.version): tuple(h)[2:] for h in history.collect()} == {
+        (i, n): (since, past[n][0] if n < len(past) else None, *(r[c] for c in RECORD_COLUMNS[1:]))
+        for i, past in states.items() for n, (since, r) in enumerate(past, 1)}
+    now = dt.datetime(2100, 1, 1)
+    assert sorted(map(repr, records_at(history, now).collect())) == sorted(map(repr, store.records.collect()))
+    first = read_store(spark, sorted(f"{root}/versions/{v}" for v in os.listdir(f"{root}/versions"))[0])
+    assert sorted(map(repr, records_at(history, dt.datetime(1990, 1, 1)).collect())) == sorted(map(repr, first.records.collect()))
+
     recent = sorted(found)[-3:]
     stale = schedule.stale_records(store.records, schedule.last_touches(spark, root, runs), runs, 3).collect()
     assert {(r.id, r.last_run_id) for r in stale} == {
@@ -85,7 +100,7 @@ def test_stopped_load_repeats_no_committed_step(spark, scratch, monkeypatch):
             stops += 1
             assert current_version(spark, f"{root}/versions") == first  # readers keep the old version
     monkeypatch.undo()
-    assert stops == len(steps) == 9
+    assert stops == len(steps) == 10
     for path in steps:
         assert len(os.listdir(path)) == 1, path
     assert sorted(r.echo_token for r in done.store.records.collect()) == ["t1", "t2"]
