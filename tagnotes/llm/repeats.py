@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from tagnotes.llm.anchors import GRAM, find_anchors
 from tagnotes.llm.membership import Membership
 from tagnotes.llm.suffixes import repeated_bytes
-from tagnotes.llm.tables import documents, stored, with_given_ids, with_row_ids
+from tagnotes.llm.tables import documents, releasing, stored, with_given_ids, with_row_ids
 
 LENGTH = 100
 GROUP_BYTES = 1 << 21  # text that the parts around one group's anchors have, about
@@ -63,7 +63,7 @@ def shared_anchors(docs: DataFrame, length: int) -> DataFrame:
             yield pa.record_batch([pa.array(c) for c in (
                 hashes[heads], ids[heads], places[heads], np.diff(np.append(heads, len(hashes))), texts)], schema=schema)
 
-    counted = docs.mapInArrow(run, "anchor long, doc_id long, at long, n long, docs long")
+    counted = docs.mapInArrow(releasing(run), "anchor long, doc_id long, at long, n long, docs long")
     return (
         counted.groupBy("anchor")
         .agg(F.min(F.col("doc_id")).alias("home"), F.sum("n").alias("n"), F.sum("docs").alias("docs"),
@@ -85,7 +85,7 @@ def occurrences(docs: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
                     yield pa.record_batch([pa.array(hashes[kept].view(np.int64)),
                                            pa.array(np.full(int(kept.sum()), doc_id)), pa.array(places[kept])], schema=schema)
 
-    return docs.mapInArrow(run, "anchor long, doc_id long, place long")
+    return docs.mapInArrow(releasing(run), "anchor long, doc_id long, place long")
 
 
 def parts_around(docs: DataFrame, marks: DataFrame, length: int) -> DataFrame:
@@ -114,7 +114,7 @@ def parts_around(docs: DataFrame, marks: DataFrame, length: int) -> DataFrame:
                     rows.append((int(home[h]), int(cell[h]), doc_id, start, text[start : int(place[t]) + length]))
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    return docs.join(marks, "doc_id").mapInArrow(run, "home long, cell long, doc_id long, start long, part binary")
+    return docs.join(marks, "doc_id").mapInArrow(releasing(run), "home long, cell long, doc_id long, start long, part binary")
 
 
 SPANS = "doc_id long, first long, last long"
@@ -152,7 +152,7 @@ def search_groups(parts: DataFrame, length: int) -> DataFrame:
             yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*spans)], schema=_SPANS)
 
     together = parts.repartition(F.col("home"), F.col("cell")).sortWithinPartitions("home", "cell", "doc_id", "start")
-    return together.mapInArrow(run, SPANS)
+    return together.mapInArrow(releasing(run), SPANS)
 
 
 def search_by_hash(parts: DataFrame, length: int) -> DataFrame:
@@ -168,7 +168,7 @@ def search_by_hash(parts: DataFrame, length: int) -> DataFrame:
                 yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(np.full(len(pairs), doc_id)),
                                        pa.array(np.arange(start, start + len(pairs)))], schema=schema)
 
-    strings = stored(parts.mapInArrow(run, "a long, b long, doc_id long, first long"), "strings")
+    strings = stored(parts.mapInArrow(releasing(run), "a long, b long, doc_id long, first long"), "strings")
     earliest = strings.groupBy("a", "b").agg(F.min(F.struct("doc_id", "first")).alias("e"))
     return strings.join(earliest, ["a", "b"]).where(F.struct("doc_id", "first") > F.col("e")).select(
         "doc_id", "first", (F.col("first") + length).alias("last"))
@@ -231,7 +231,7 @@ def cut(docs: DataFrame, spans: DataFrame, make: Callable[[bytes, bytes, list],
     out = StructType([own[c] for c in rest] + from_arrow_schema(fields).fields)
     joined = docs.join(spans.select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans")),
                        F.col("doc_id") == F.col("_id"), "left").drop("_id")
-    return joined.mapInArrow(run, out)
+    return joined.mapInArrow(releasing(run), out)
 
 
 DIGEST = pa.schema([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())])
