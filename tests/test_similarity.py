@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import math
 import random
 
+from tagnotes.operators import similarity
 from tagnotes.operators.joins import pairs_within
 from tagnotes.operators.similarity import near_duplicates, suggest_tags
 from tagnotes.schemas import RECORDS, RECORD_TAGS, TAGS
@@ -87,3 +89,20 @@ def test_suggestions_recover_held_out_tags(spark):
     top = {r.record_id: r.tag for r in suggest_tags(store, 3).collect() if r.rank == 1}
     hits = sum(1 for rid, topic in truth.items() if top.get(rid) == topic)
     assert hits >= 0.9 * len(truth)
+
+
+def test_suggestions_are_the_best_of_all_tags_when_the_work_is_split(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "SCORE_BLOCK", 40)
+    rng = random.Random(5)
+    bodies = [set(rng.sample([f"w{i}" for i in range(25)], 8)) for _ in range(40)]
+    tags = {rid: {rng.randrange(1, 12) for _ in range(2)} for rid in range(1, 31)}
+    store = Store(_records(spark, [" ".join(sorted(b)) for b in bodies]),
+                  spark.createDataFrame([(t, f"tag{t:02d}") for t in range(1, 12)], TAGS),
+                  spark.createDataFrame([(rid, t) for rid, ts in tags.items() for t in ts], RECORD_TAGS))
+    held = {w: [rid for rid in tags if w in bodies[rid - 1]] for w in set().union(*bodies)}
+    wanted = {}
+    for rid in range(31, 41):
+        scores = [sum(sum(t in tags[r] for r in held[w]) / len(held[w]) * math.log1p(len(tags) / len(held[w]))
+                      for w in bodies[rid - 1] if held[w]) for t in range(1, 12)]
+        wanted |= {(rid, rank): round(x, 4) for rank, x in enumerate(sorted(scores, reverse=True)[:3], 1)}
+    assert {(r.record_id, r.rank): round(r.score, 4) for r in suggest_tags(store, 3).collect()} == wanted
