@@ -38,3 +38,9 @@ def files_df(spark, items):
         data = content.encode("utf-8") if isinstance(content, str) else content
         rows.append((path, ts, len(data), bytearray(data)))
     return spark.createDataFrame(rows, FILES)
+
+
+def steps_above_pairs(df) -> list[str]:
+    """The plan's steps between the result and the first join that pairs searches with records."""
+    plan = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    return plan[:next(i for i, step in enumerate(plan) if "Join" in step and "_salt" in step)]

@@ -8,7 +8,8 @@ from collections import Counter
 import pytest
 import regex
 
-from tagnotes.operators.search import SQL_VIEWS
+from helpers import steps_above_pairs
+from tagnotes.operators.search import SQL_VIEWS, answer_searches
 from tagnotes.plans import store_jobs
 from tagnotes.sources import tables
 
@@ -71,3 +72,13 @@ def test_client_report_counts_every_search(spark, data_root, name):
     expected = {c: (n, missed, last, min(terms, key=lambda t: (-terms[t], t.encode()), default=None))
                 for c, (n, missed, last, terms) in wanted.items()}
     assert {r[0]: tuple(r)[1:] for r in store_jobs.client_search_report(spark, folder).collect()} == expected
+
+
+def test_answers_to_tag_searches_are_not_shuffled(spark):
+    view = spark.sql("SELECT id, concat('t', id) echo_token, now() created_at, id % 2 = 0 is_active, array('a', concat('n', id)) tags FROM range(6)")
+    searches = spark.createDataFrame([(1, ["a"], True), (2, ["n3", "a"], False), (3, ["n3"], True), (4, [], True), (5, [None], False)],
+                                     "search_id long, wanted array<string>, active_only boolean")
+    answers = answer_searches(searches, view)
+    assert not [step for step in steps_above_pairs(answers) if "Exchange" in step or "Join" in step]
+    assert sorted((a.search_id, a.record_id) for a in answers.collect()) == [
+        (1, 0), (1, 2), (1, 4), (2, 3), (4, 0), (4, 2), (4, 4)]
