@@ -9,7 +9,7 @@ import random
 
 from tagnotes.operators import similarity
 from tagnotes.operators.joins import pairs_within
-from tagnotes.operators.similarity import near_duplicates, suggest_tags
+from tagnotes.operators.similarity import likely_pairs, near_duplicates, suggest_tags
 from tagnotes.schemas import RECORDS, RECORD_TAGS, TAGS
 from tagnotes.sources.store import Store
 
@@ -44,6 +44,13 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(abs(got[k] - exact[k]) < 1e-12 for k in got)
 
 
+def test_records_that_only_share_common_words_are_not_compared(spark):
+    rng = random.Random(11)
+    common = [f"c{i}" for i in range(12)]
+    sets = [(i, rng.sample(common, 7) + [f"w{i}-{k}" for k in range(15)]) for i in range(1500)]
+    assert likely_pairs(spark.createDataFrame(sets, "rep long, words array<string>")).count() < 150
+
+
 def test_pairs_within_split_groups_give_every_pair_once(spark):
     # One hot group of 23 members (a repeated id among them), two small groups, one singleton.
     rows = [("hot", i) for i in range(23)] + [("hot", 5), ("p", 100), ("p", 101), ("p", 102),
