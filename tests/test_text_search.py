@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import random
+import re
 from collections import Counter
 
 import pytest
 import regex
 
 from helpers import steps_above_pairs
+from tagnotes.operators import text_search
 from tagnotes.operators.search import SQL_VIEWS, answer_searches
 from tagnotes.plans import store_jobs
 from tagnotes.sources import tables
@@ -82,3 +85,18 @@ def test_answers_to_tag_searches_are_not_shuffled(spark):
     assert not [step for step in steps_above_pairs(answers) if "Exchange" in step or "Join" in step]
     assert sorted((a.search_id, a.record_id) for a in answers.collect()) == [
         (1, 0), (1, 2), (1, 4), (2, 3), (4, 0), (4, 2), (4, 4)]
+
+
+def test_ranking_split_over_tasks_never_shuffles_pairs_of_requests_and_records(spark, scratch, monkeypatch):
+    monkeypatch.setattr(text_search, "RANK_BLOCK", 60)
+    rng = random.Random(4)
+    text = [" ".join(rng.choices([f"w{i}" for i in range(20)], k=rng.randrange(3, 15))) for _ in range(60)]
+    records = spark.createDataFrame([(i, "note", t, i % 3 > 0) for i, t in enumerate(text)],
+                                    "id long, summary string, content string, is_active boolean")
+    searches = spark.createDataFrame([(i, rng.choices([f"w{k}" for k in range(22)], k=3), i % 2 == 0) for i in range(40)],
+                                     "search_id long, wanted array<string>, active_only boolean")
+    ranked = text_search.rank_records(searches, text_search.build_word_index(records, scratch + "/index"))
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(request#\w+, record_id#", plan)
+    got = {(r.search_id, r.rank): r.score for r in ranked.collect()}
+    assert got == pytest.approx({(s, rank): x for s, _, rank, x in _plain_ranking(records.collect(), searches.collect())}, abs=2e-6)
