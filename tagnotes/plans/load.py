@@ -11,10 +11,11 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagnotes.operators.extract import extract_blocks
@@ -31,6 +32,7 @@ from tagnotes.sources.files import (
     excluded_filter,
     filter_files,
     list_tree,
+    reads,
     selected_files,
     skipped_files,
     with_content,
@@ -56,6 +58,20 @@ def judged_blocks(files: DataFrame, settings: LoadSettings) -> DataFrame:
     return judge_blocks(extract_blocks(docs, settings.stop_at_next_block))
 
 
+def judged_for_loads(files: DataFrame, loads: list[LoadSettings], folder: str) -> dict[bool, DataFrame]:
+    """Judged blocks of all files that any of the loads reads, by ``stop_at_next_block``.
+
+    Loads of the same files differ only in which files they read and where a body ends. So the text
+    work runs at most twice, and ``filter_files`` gives each load its blocks.
+    """
+    judged = {}
+    for stop in sorted({s.stop_at_next_block for s in loads}):
+        wanted = reduce(Column.__or__, [reads(s) for s in loads if s.stop_at_next_block == stop])
+        blocks = judge_blocks(extract_blocks(decode_documents(files.where(wanted)), stop))
+        judged[stop] = write_once(lambda: blocks, f"{folder}/blocks-{'short' if stop else 'whole'}", files.sparkSession)
+    return judged
+
+
 def run_stats(files: DataFrame, settings: LoadSettings, judged: DataFrame) -> DataFrame:
     """One row of counters: files selected and read, blocks found, stored and failed.
 
@@ -117,6 +133,16 @@ def _attempts(spark: SparkSession, path: str) -> list[str]:
     return sorted(f"{path}/{st.getPath().getName()}" for st in fs.listStatus(root) if st.isDirectory())
 
 
+def replay(store: Store, files: DataFrame, loads: list[LoadSettings], folder: str) -> Iterator[tuple[LoadSettings, LoadResult]]:
+    """Run loads of the same files one after another, each on the store that the one before wrote."""
+    judged = judged_for_loads(files, loads, folder)
+    for settings in loads:
+        result = run_load(store, files, settings, f"{folder}/run-{settings.run_id:06d}",
+                          judged=filter_files(judged[settings.stop_at_next_block], settings))
+        yield settings, result
+        store = result.store
+
+
 def load_folder(store: Store, root: str, settings: LoadSettings, run_folder: str) -> tuple[LoadResult, DataFrame]:
     """Load a folder of note files, and tell what became of every file in it.
 
@@ -164,7 +190,7 @@ def attempt_name() -> str:
 def run_load(store: Store, files: DataFrame, settings: LoadSettings, run_folder: str,
              publish_version: bool = True, store_root: str | None = None,
              before_publishing: Callable[[DataFrame], object] | None = None,
-             listing: DataFrame | None = None) -> LoadResult:
+             listing: DataFrame | None = None, judged: DataFrame | None = None) -> LoadResult:
     """Run a load into ``run_folder`` and return its written outputs.
 
     Layout: ``blocks`` (judged blocks), ``records``, ``tags``, ``record_tags``, ``rejects``,
@@ -177,13 +203,15 @@ def run_load(store: Store, files: DataFrame, settings: LoadSettings, run_folder:
     folder). It becomes visible (``_PUBLISHED``) last, so until then readers keep reading the
     previous version. ``before_publishing`` gets the judged blocks and may write more next to it.
     ``listing`` has the files to count where ``files`` has only those that are worth reading.
+    ``judged`` has the load's judged blocks when they are written already.
     """
     spark = files.sparkSession
 
     def once(name: str, make) -> DataFrame:
         return write_once(make, f"{run_folder}/{name}", spark)
 
-    judged = once("blocks", lambda: judged_blocks(files, settings))
+    if judged is None:
+        judged = once("blocks", lambda: judged_blocks(files, settings))
     acc = accepted(judged)
     records = once("records", lambda: conform_table(merge_records(
         store.records, acc, settings.run_ts(), settings.keep_active_when_omitted), "records"))

@@ -22,7 +22,7 @@ from tagnotes.operators.merge import (
     touched_tokens,
 )
 from tagnotes.operators.validate import accepted, judge_blocks
-from tagnotes.plans.load import LoadResult, judged_blocks, plan_load, run_load, run_stats, write_once
+from tagnotes.plans.load import LoadResult, judged_blocks, plan_load, replay, run_load, run_stats, write_once
 from tagnotes.schemas import RECORD_COLUMNS
 from tagnotes.session import fresh_folder
 from tagnotes.sources import tables
@@ -94,10 +94,8 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def replay_load_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Apply every configured load in run order, each on the store the previous one wrote."""
     store = stored(spark, folder)
-    files = tables.note_files(spark, folder)
-    root = fresh_folder(spark, "replay")
-    for settings in tables.load_runs(spark, folder):
-        store = run_load(store, files, settings, f"{root}/run-{settings.run_id:06d}").store
+    for _, result in replay(store, tables.note_files(spark, folder), tables.load_runs(spark, folder), fresh_folder(spark, "replay")):
+        store = result.store
     return _records(store.records)
 
 

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagnotes.functions import text as T
@@ -136,9 +136,16 @@ def selected_files(files: DataFrame, settings: LoadSettings) -> DataFrame:
     return df if ext is None else df.where(ext)
 
 
+def reads(settings: LoadSettings) -> Column:
+    """Predicate on ``path``: a load reads this file."""
+    ext = extension_filter(settings)
+    read = ~excluded_filter(settings) if ext is None else ext & ~excluded_filter(settings)
+    return read if settings.include_hidden else ~T.is_hidden_path(F.col("path")) & read
+
+
 def filter_files(files: DataFrame, settings: LoadSettings) -> DataFrame:
     """The files a load reads: listed suffixes, ignoring case, outside excluded folders."""
-    return selected_files(files, settings).where(~excluded_filter(settings))
+    return files.where(reads(settings))
 
 
 def skipped_files(files: DataFrame, settings: LoadSettings) -> DataFrame:
