@@ -118,33 +118,30 @@ def apply_history(records: DataFrame, hist: DataFrame, run_ts: Column, keep_acti
             return F.coalesce(F.col("last_flag.flag"), stored_flag)
         return latest["is_active"]
 
-    touched = latest.isNotNull()
-    existing = records.join(hist, "echo_token", "left").select(
-        "id",
+    # Only the keys of new tokens are numbered. Texts then meet their records in a single join.
+    fresh = hist.join(records.select("echo_token"), "echo_token", "left_anti").select(
         "echo_token",
-        *[F.when(touched, latest[c]).otherwise(F.col(c)).alias(c)
-          for c in ("summary", "content", "resources")],
-        F.when(touched, rebase(F.col("created_at"), F.col("last_dated.day")))
-        .otherwise(F.col("created_at")).alias("created_at"),
-        F.when(touched, latest["tags"]).otherwise(F.col("tags_cache")).alias("tags_cache"),
-        F.when(touched, active(F.col("is_active"))).otherwise(F.col("is_active")).alias("is_active"),
+        *([F.col("first_seq")[order[0]].alias("_ins_time"),
+           F.col("first_seq")[order[1]].alias("_ins_path")] if len(order) > 2 else []),
     )
+    numbered = number_after_max(rank_rows(fresh, list(id_order), "_rank"), records).select("id", "echo_token")
+    rows = records.select(
+        "id", "echo_token", "summary", "content", "resources", "created_at", "tags_cache", "is_active", F.lit(False).alias("_new"),
+    ).unionByName(numbered.withColumn("_new", F.lit(True)), allowMissingColumns=True)
 
+    touched, new = latest.isNotNull(), F.col("_new")
     base_ts = F.col("insert_ts") if insert_ts else run_ts
     redate = F.when(F.col("last_dated.seq") > F.col("first_seq"), F.col("last_dated.day"))
-    fresh = hist.join(records.select("echo_token"), "echo_token", "left_anti").select(
+    return rows.join(hist, "echo_token", "left").select(
+        "id",
         "echo_token",
-        *[latest[c].alias(c) for c in ("summary", "content", "resources")],
-        rebase(base_ts, redate).alias("created_at"),
-        latest["tags"].alias("tags_cache"),
-        active(F.lit(True)).alias("is_active"),
-        *([F.col("first_seq")[order[0]].alias("_ins_time"),
-           F.col("first_seq")[order[1]].alias("_ins_path")] if len(order) > 2 else []),
-    )
-    numbered = number_after_max(rank_rows(fresh, list(id_order), "_rank"), records).select(
-        "id", "echo_token", "summary", "content", "resources", "created_at", "tags_cache", "is_active",
+        *[F.when(touched, latest[c]).otherwise(F.col(c)).alias(c)
+          for c in ("summary", "content", "resources")],
+        F.when(new, rebase(base_ts, redate)).when(touched, rebase(F.col("created_at"), F.col("last_dated.day")))
+        .otherwise(F.col("created_at")).alias("created_at"),
+        F.when(touched, latest["tags"]).otherwise(F.col("tags_cache")).alias("tags_cache"),
+        F.when(touched, active(new | F.col("is_active"))).otherwise(F.col("is_active")).alias("is_active"),
     )
-    return existing.unionByName(numbered)
 
 
 def merge_tags(tags: DataFrame, accepted: DataFrame,

@@ -215,6 +215,12 @@ def load_diff(spark: SparkSession, folder: str) -> DataFrame:
     ).where(F.size("changed") > 0)
 
 
+def _digests(records: DataFrame) -> DataFrame:
+    """Id and digest of every record, so that two states can be compared without moving their texts."""
+    values = F.struct("echo_token", "summary", "content", "resources", F.unix_micros("created_at"), "tags_cache", "is_active")
+    return records.select("id", F.unhex(F.sha2(F.to_json(values, {"ignoreNullFields": "false"}), 256)).alias("digest"))
+
+
 def tag_growth_per_run(spark: SparkSession, folder: str) -> DataFrame:
     """Per configured load, applied in order: records inserted and updated, tags added, links
     after the run, and blocks rejected."""
@@ -222,18 +228,12 @@ def tag_growth_per_run(spark: SparkSession, folder: str) -> DataFrame:
     files = tables.note_files(spark, folder)
     root = fresh_folder(spark, "growth")
     rows = None
-    fields = ["echo_token", "summary", "content", "resources", "created_at", "tags_cache", "is_active"]
-    for settings in tables.load_runs(spark, folder):
-        result = run_load(store, files, settings, f"{root}/run-{settings.run_id:06d}")
+    for settings, result in replay(store, files, tables.load_runs(spark, folder), root):
         new = result.store
-        old_ids = store.records.select("id", *[F.col(c).alias(f"o_{c}") for c in fields])
-        joined = new.records.join(old_ids, "id", "left")
-        differs = F.exists(
-            F.array(*[~F.col(c).eqNullSafe(F.col(f"o_{c}")) for c in fields]), lambda x: x
-        )
-        rec = joined.agg(
-            F.count_if(F.col("o_echo_token").isNull()).alias("inserted"),
-            F.count_if(F.col("o_echo_token").isNotNull() & differs).alias("updated"),
+        before = _digests(store.records).withColumnRenamed("digest", "before")
+        rec = _digests(new.records).join(before, "id", "left").agg(
+            F.count_if(F.col("before").isNull()).alias("inserted"),
+            F.count_if(F.col("before") != F.col("digest")).alias("updated"),
         )
         tag_new = new.tags.join(store.tags.select("id"), "id", "left_anti").agg(
             F.count(F.lit(1)).alias("new_tags"))

@@ -7,6 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tagnotes.operators import merge
+from tagnotes.operators.ids import rank_rows
 from tagnotes.operators.merge import classify_changes, merge_records, merge_tags, replace_links, touched_tokens
 from tagnotes.schemas import RECORDS, RECORD_TAGS, TAGS
 
@@ -116,3 +118,10 @@ def test_new_ids_follow_byte_order(spark):
         [(f"p{i}", 0, t, "s", "c", [], [], True, False, None) for i, t in enumerate(toks)], ACCEPTED)
     got = {r.echo_token: r.id for r in merge_records(recs, acc, run_ts()).collect()}
     assert got == {"m": 10, "Z": 11, "a": 12, "b": 13, "é": 14}
+
+
+def test_only_keys_of_new_tokens_are_numbered(spark, monkeypatch):
+    numbered = []
+    monkeypatch.setattr(merge, "rank_rows", lambda keys, *a: numbered.append(keys.columns) or rank_rows(keys, *a))
+    assert merged(spark, False, [(None, ["a"], False, True)])
+    assert numbered == [["echo_token"]]
